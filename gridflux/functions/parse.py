@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number after trimming: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent.  No thousands separators.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Hour written YYYY-MM-DDTHH, or YYYY-MM-DD HH:MM on the hour.
-HOUR_T_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2})$"
-HOUR_SPACE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):(00)$"
-MONTH_PATTERN = r"^([0-9]{4})-([0-9]{2})$"
+# A decimal number with optional surrounding white space: optional sign, digits
+# with an optional fraction (or a bare fraction), optional exponent.  No
+# thousands separators, no NaN or infinity.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Hour written YYYY-MM-DDTHH or YYYY-MM-DD HH:00; both keep the hour at 12-13.
+HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}| [0-9]{2}:00)$"
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,36 +30,34 @@ def strip_space(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text to double: a trimmed decimal number, anything else null."""
-    t = strip_space(c)
+    """Text to double: a decimal number (white space around it allowed),
+    anything else null.  One pattern test guards a cast that trims itself."""
+    t = _col(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def _stamp(text: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
-
-    return F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4),
-                                    F.lit(0), F.lit(0))
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def parse_hour(c: Column | str) -> Column:
     """UTC hour text (``YYYY-MM-DDTHH`` or ``YYYY-MM-DD HH:00``) to timestamp_ntz.
 
-    Impossible calendar dates (30 February, hour 24) and other layouts give null.
+    Impossible calendar dates (30 February, hour 24) and other layouts give
+    null.  The layout is checked once; fields are then read by position.
     """
     t = _col(c)
-    return (F.when(t.rlike(HOUR_T_PATTERN), _stamp(t, HOUR_T_PATTERN))
-            .when(t.rlike(HOUR_SPACE_PATTERN), _stamp(t, HOUR_SPACE_PATTERN)))
+    stamp = F.try_make_timestamp_ntz(_digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2),
+                                     _digits(t, 12, 2), F.lit(0), F.lit(0))
+    return F.when(t.rlike(HOUR_PATTERN), stamp)
 
 
 def parse_month(c: Column | str) -> Column:
     """``YYYY-MM`` text to the first day of that month; bad months give null."""
     t = _col(c)
-    year = F.regexp_extract(t, MONTH_PATTERN, 1).cast("int")
-    month = F.regexp_extract(t, MONTH_PATTERN, 2).cast("int")
-    return F.when(t.rlike(MONTH_PATTERN) & month.between(1, 12),
-                  F.make_date(year, month, F.lit(1)))
+    month = _digits(t, 6, 2)
+    return F.when(t.rlike(MONTH_PATTERN),
+                  F.when(month.between(1, 12), F.make_date(_digits(t, 1, 4), month, F.lit(1))))
 
 
 def epoch_to_ntz(seconds: Column | str) -> Column:

@@ -41,6 +41,12 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read the table at ``path`` with the columns of ``like`` (partition columns
+    last, as Parquet stores them), also when no row was ever written."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created earlier in the same call."""
     jvm = spark.sparkContext._jvm
@@ -75,7 +81,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     upd = updates.withColumn(flag, F.lit(True)) if flag else updates
     if current is None:
         write_table(upd, path, partition_by)
-        return spark.read.parquet(path)
+        return read_back(spark, path, upd)
     touched = bounded_broadcast(upd.select(*partition_by).distinct())
     old = current.join(touched, list(partition_by), "left_semi")
     cols = current.columns
@@ -85,7 +91,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     merged = joined.select(*[F.when(F.col("_hit"), F.col(f"_u_{c}"))
                              .otherwise(old[c]).alias(c) for c in cols])
     _stage_and_swap(spark, merged, path, partition_by)
-    return spark.read.parquet(path)
+    return read_back(spark, path, current)
 
 
 def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -98,13 +104,13 @@ def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     current = read_or_none(spark, path)
     if current is None:
         write_table(batch, path, partition_by)
-        return spark.read.parquet(path)
+        return read_back(spark, path, batch)
     touched = bounded_broadcast(batch.select(*partition_by).distinct())
     old = current.join(touched, list(partition_by), "left_semi")
     kept = old.join(batch.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(batch.select(*current.columns))
     _stage_and_swap(spark, merged, path, partition_by)
-    return spark.read.parquet(path)
+    return read_back(spark, path, current)
 
 
 def keep_latest_partitions(spark: SparkSession, path: str, column: str,
@@ -115,7 +121,7 @@ def keep_latest_partitions(spark: SparkSession, path: str, column: str,
     newest = table.select(column).distinct().orderBy(F.col(column).desc()).limit(n)
     kept = table.join(F.broadcast(newest), column, "left_semi")
     _stage_and_swap(spark, kept, path, [column], dynamic=False)
-    return spark.read.parquet(path)
+    return read_back(spark, path, table)
 
 
 def export_csv(df: DataFrame, path: str, file_key: str, order: Sequence[str]) -> None:
