@@ -26,45 +26,44 @@ HUBER_EPSILON = 1.35
 MAD_TO_STD = 0.6745
 
 
-def _line(df: DataFrame, keys: list[str], x: str, y: str, w: Column) -> DataFrame:
-    """Weighted least-squares line per key: columns ``_a`` (intercept), ``_b``."""
-    m = df.groupBy(*keys).agg(
-        F.sum(w).alias("sw"), F.sum(w * F.col(x)).alias("sx"), F.sum(w * F.col(y)).alias("sy"),
-        F.sum(w * F.col(x) * F.col(x)).alias("sxx"), F.sum(w * F.col(x) * F.col(y)).alias("sxy"))
+def _moments(keys: list[str], x: str, y: str, w: Column) -> list[Column]:
+    return [F.sum(w).alias("sw"), F.sum(w * F.col(x)).alias("sx"), F.sum(w * F.col(y)).alias("sy"),
+            F.sum(w * F.col(x) * F.col(x)).alias("sxx"),
+            F.sum(w * F.col(x) * F.col(y)).alias("sxy")]
+
+
+def _solve(m: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
+    """Weighted least-squares line from moments: ``_a`` (intercept) and ``_b``."""
     det = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     b = F.when(det != 0, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / det) \
         .otherwise(F.lit(0.0))
-    return m.select(*keys, b.alias("_b")).join(m.select(*keys, "sw", "sx", "sy"), keys) \
-        .select(*keys, ((F.col("sy") - F.col("_b") * F.col("sx")) / F.col("sw")).alias("_a"),
-                "_b")
+    a = (F.col("sy") - b * F.col("sx")) / F.col("sw")
+    return m.select(*keys, a.alias("_a"), b.alias("_b"), *extra)
 
 
-def huber_line(df: DataFrame, keys: Sequence[str], x: str, y: str, iterations: int = 6,
+def huber_line(df: DataFrame, keys: Sequence[str], x: str, y: str, iterations: int = 10,
                epsilon: float = HUBER_EPSILON) -> DataFrame:
     """Robust (Huber) line of ``y`` on ``x`` per key by iteratively reweighted
     least squares.
 
-    The residual scale is the median absolute residual of the ordinary fit
-    (over 0.6745) and stays fixed; each round is then one grouped aggregate.
-    The input rows are written once and the small coefficient table after
-    every round, so rounds never recompute their lineage.
+    Each round is one grouped aggregate that yields both the new weighted
+    moments and the robust residual scale (median absolute residual / 0.6745)
+    used by the next round.  The input rows are written once and the small
+    coefficient table after every round, so rounds never recompute lineage.
     """
     k = list(keys)
     rows = df.select(*k, x, y).filter(F.col(y).isNotNull()).checkpoint()
-    coef = _line(rows, k, x, y, F.lit(1.0))
-    resid = rows.join(coef, k).select(*k, F.abs(F.col(y) - F.col("_a") - F.col("_b") * F.col(x))
-                                      .alias("_r"))
-    scale = resid.groupBy(*k).agg(
-        (F.percentile_approx("_r", 0.5, 10_000) / MAD_TO_STD).alias("_s"))
-    scale = scale.checkpoint()
-    coef = coef.join(scale, k).checkpoint()
+    coef = _solve(rows.groupBy(*k).agg(*_moments(k, x, y, F.lit(1.0))), k,
+                  [F.lit(None).cast("double").alias("_s")])
     for _ in range(iterations):
         r = rows.join(coef, k).withColumn(
             "_r", F.abs(F.col(y) - F.col("_a") - F.col("_b") * F.col(x)))
         limit = F.lit(epsilon) * F.col("_s")
-        weight = F.when((F.col("_s") <= 0) | (F.col("_r") <= limit), F.lit(1.0)) \
-            .otherwise(limit / F.col("_r"))
-        coef = _line(r, k, x, y, weight).join(scale, k).checkpoint()
+        weight = F.when(F.col("_s").isNull() | (F.col("_s") <= 0) | (F.col("_r") <= limit),
+                        F.lit(1.0)).otherwise(limit / F.col("_r"))
+        m = r.groupBy(*k).agg(*_moments(k, x, y, weight),
+                              (F.percentile_approx("_r", 0.5, 10_000) / MAD_TO_STD).alias("_s"))
+        coef = _solve(m, k, ["_s"]).checkpoint()
     return coef.select(*k, F.col("_a").alias("intercept"), F.col("_b").alias("slope"))
 
 

@@ -80,7 +80,10 @@ def refresh_hourly(spark: SparkSession, landing: str, schema: str, table: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table).drop("ts_month")
+    stored = sinks.read_or_none(spark, table)
+    if stored is None:
+        return parse(spark.createDataFrame([], schema))
+    return stored.drop("ts_month")
 
 
 FUEL_RECORD_SCHEMA = ("record_id bigint, period string, respondent string, region string, "
