@@ -29,11 +29,12 @@ def align_many(frames: Mapping[str, DataFrame], keys: Sequence[str], ts: str = "
 
 
 def attach_asof(facts: DataFrame, points: DataFrame, keys: Sequence[str],
-                value: str, ts: str = "ts") -> DataFrame:
+                value: str, ts: str = "ts", fact_flag: str | None = None) -> DataFrame:
     """Give every fact row the latest non-null ``value`` of ``points`` at or before it.
 
     ``facts`` holds (keys, ts, ...) and ``points`` (keys, ts, value).  Point
     times that are not fact times also yield rows, with the fact columns null.
+    With ``fact_flag``, a boolean column of that name tells fact rows apart.
     Done as a union and a running ``last(ignorenulls)`` per series, so there is
     no range join and each series is scanned once in time order.
     """
@@ -45,9 +46,11 @@ def attach_asof(facts: DataFrame, points: DataFrame, keys: Sequence[str],
                       F.col(value).cast("double").alias("_p"), F.lit(False).alias("_fact"))
     merged = (f.unionByName(p).groupBy(*keys, ts)
               .agg(*[F.max(F.when(F.col("_fact"), F.col(c))).alias(c) for c in fact_cols],
-                   F.max("_p").alias("_p")))
-    return (merged.withColumn(value, F.last("_p", ignorenulls=True).over(running(keys, ts)))
-            .drop("_p"))
+                   F.max("_p").alias("_p"), F.max("_fact").alias("_fact")))
+    out = merged.withColumn(value, F.last("_p", ignorenulls=True).over(running(keys, ts)))
+    if fact_flag:
+        out = out.withColumnRenamed("_fact", fact_flag)
+    return out.drop("_p", "_fact")
 
 
 def fill_hour_gaps(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts",

@@ -41,6 +41,20 @@ def unpivot_prefixed(df: DataFrame, ts: str, pattern: str, names: Sequence[str],
                          for i, n in enumerate(names)], ts, value)
 
 
+def fold_routes(rules: DataFrame, scope: str = "region") -> DataFrame:
+    """Per (scope, item named in a rule): the items its value is added to.
+
+    A target feeds itself; a source feeds each of its targets, and itself
+    too when it is also a target.  Items in no rule are not listed.
+    """
+    r = rules.select(scope, "source_name", "target_name").distinct()
+    targets = r.select(scope, F.col("target_name").alias("_item"))
+    edges = (r.select(scope, F.col("source_name").alias("_item"),
+                      F.col("target_name").alias("_to"))
+             .unionByName(targets.select(scope, "_item", F.col("_item").alias("_to"))))
+    return edges.distinct().groupBy(scope, "_item").agg(F.collect_set("_to").alias("_to"))
+
+
 def fold_categories(df: DataFrame, rules: DataFrame, keys: Sequence[str], item: str,
                     value: str, scope: str = "region") -> DataFrame:
     """Fold source items into target items by per-``scope`` rules.
@@ -51,19 +65,12 @@ def fold_categories(df: DataFrame, rules: DataFrame, keys: Sequence[str], item:
     are not targets themselves are dropped; other items pass unchanged.  The
     result has one row per (keys, item) where the item, or for a target any of
     its sources, has a row.  ``keys`` must include ``scope``.
+
+    One pass: each row is routed through a small broadcast table to the items
+    it feeds, then a grouped sum (with map-side combine) forms the totals.
     """
-    rules = rules.select(scope, "source_name", "target_name").distinct()
-    small = bounded_broadcast(rules)
-    targets = rules.select(scope, F.col("target_name").alias("source_name"))
-    pure_sources = bounded_broadcast(
-        rules.select(scope, "source_name").join(targets, [scope, "source_name"],
-                                                "left_anti").distinct())
-    moved = (df.join(small, [df[scope] == small[scope],
-                             df[item] == small["source_name"]])
-             .select(*[df[k] for k in keys], F.col("target_name").alias(item),
-                     df[value]))
-    kept = (df.join(pure_sources, [df[scope] == pure_sources[scope],
-                                   df[item] == pure_sources["source_name"]], "left_anti")
-            .select(*keys, item, value))
-    return (kept.unionByName(moved)
-            .groupBy(*keys, item).agg(F.sum(value).alias(value)))
+    routes = bounded_broadcast(fold_routes(rules, scope))
+    routed = df.join(routes, [df[scope] == routes[scope], df[item] == routes["_item"]], "left")
+    out = routed.select(*[df[k] for k in keys], df[value],
+                        F.explode(F.coalesce(F.col("_to"), F.array(df[item]))).alias(item))
+    return out.groupBy(*keys, item).agg(F.sum(value).alias(value))

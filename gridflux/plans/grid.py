@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridflux.functions.calendar import shift_hours, to_local_hour
 from gridflux.functions.numeric import round_half_even
 from gridflux.operators import align, gaps, reshape, rollup
-from gridflux.operators.common import bounded_broadcast, running
+from gridflux.operators.common import bounded_broadcast, running, whole
 from gridflux.operators.ratios import apply_ratio_rules, ratio_audit as audit_ratios
 from gridflux.operators.ratios import self_scaled_ratio
 from gridflux.session import work_path
@@ -92,20 +92,27 @@ def fold_capacity_technologies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def capacity_asof(spark: SparkSession, base: str) -> DataFrame:
-    """Folded hourly fuel rows with the latest known capacity at or before them."""
+    """Folded hourly fuel rows with the latest known capacity at or before them.
+
+    Capacity reports reach a fuel series through the rule mapping of their
+    region; series without any fuel row are dropped after the as-of pass, so
+    the fuel rows are read once.
+    """
     rules = read_table(spark, base, "ratio_rules").filter(
         F.col("capacity_technology").isNotNull())
     mapping = bounded_broadcast(rules.select(
         "region", F.col("mw_metric").alias("fuel_type"),
         F.col("capacity_technology").alias("technology")).distinct())
-    facts = folded_fuels(spark, base).join(mapping, ["region", "fuel_type"])
-    series = facts.select("respondent", "region", "fuel_type", "technology").distinct()
-    points = (folded_capacity(spark, base)
-              .select("respondent", "technology", F.col("reported_at").alias("ts"),
-                      "capacity_mw")
-              .join(series, ["respondent", "technology"]))
-    return align.attach_asof(facts.select("respondent", "region", "fuel_type", "ts", "mw"),
-                             points, ["respondent", "region", "fuel_type"], "capacity_mw")
+    facts = folded_fuels(spark, base).join(mapping.select("region", "fuel_type"),
+                                           ["region", "fuel_type"], "left_semi")
+    points = (folded_capacity(spark, base).join(mapping, ["region", "technology"])
+              .select("respondent", "region", "fuel_type", F.col("reported_at").alias("ts"),
+                      "capacity_mw"))
+    keys = ["respondent", "region", "fuel_type"]
+    out = align.attach_asof(facts.select(*keys, "ts", "mw"), points, keys, "capacity_mw",
+                            fact_flag="_has_fact")
+    return (out.withColumn("_series", F.max(F.col("_has_fact").cast("int")).over(whole(keys)))
+            .filter(F.col("_series") == 1).drop("_has_fact", "_series"))
 
 
 def attach_capacity_asof(spark: SparkSession, base: str) -> DataFrame:
