@@ -88,8 +88,15 @@ def seasonal_month_fill(spark: SparkSession, base: str) -> DataFrame:
     return monthly_sector_totals(spark, base)
 
 
-def region_temperature(spark: SparkSession, base: str) -> DataFrame:
-    return wx.station_spread(station_weather(spark, base), stations(spark, base))
+def region_temperature(spark: SparkSession, base: str,
+                       station_table: DataFrame | None = None) -> DataFrame:
+    """Hourly mean, spread and count of station temperatures per region.
+
+    ``station_table`` (station_code, region) replaces the landed station table
+    when gas regions are served by another assignment of stations.
+    """
+    st = stations(spark, base) if station_table is None else station_table
+    return wx.station_spread(station_weather(spark, base), st)
 
 
 def disaggregate(totals: DataFrame, temps: DataFrame) -> DataFrame:
@@ -120,33 +127,40 @@ def disaggregate(totals: DataFrame, temps: DataFrame) -> DataFrame:
     return joined.select("region", "sector", "ts", mmcf.cast("double").alias("mmcf"))
 
 
-def hourly_sector_gas(spark: SparkSession, base: str) -> DataFrame:
-    return disaggregate(monthly_sector_totals(spark, base), region_temperature(spark, base))
+def hourly_sector_gas(spark: SparkSession, base: str,
+                      station_table: DataFrame | None = None) -> DataFrame:
+    return disaggregate(monthly_sector_totals(spark, base),
+                        region_temperature(spark, base, station_table))
 
 
-def disaggregate_monthly_gas(spark: SparkSession, base: str) -> DataFrame:
+def disaggregate_monthly_gas(spark: SparkSession, base: str,
+                             station_table: DataFrame | None = None) -> DataFrame:
     """Hourly regional sector gas use from monthly totals and temperatures."""
-    return hourly_sector_gas(spark, base)
+    return hourly_sector_gas(spark, base, station_table)
 
 
-def split_train_predict(spark: SparkSession, base: str) -> DataFrame:
+def split_train_predict(spark: SparkSession, base: str,
+                        station_table: DataFrame | None = None) -> DataFrame:
     """Hourly sector series split at their first missing value."""
-    return gaps.split_at_first_null(hourly_sector_gas(spark, base), ["region", "sector"],
-                                    "mmcf").select("region", "sector", "ts", "mmcf", "split")
+    return gaps.split_at_first_null(hourly_sector_gas(spark, base, station_table),
+                                    ["region", "sector"], "mmcf").select(
+        "region", "sector", "ts", "mmcf", "split")
 
 
-def daily_sector_totals(spark: SparkSession, base: str) -> DataFrame:
+def daily_sector_totals(spark: SparkSession, base: str,
+                        station_table: DataFrame | None = None) -> DataFrame:
     """Daily sector gas use per region in MMcf and Bcf."""
-    d = rollup.daily_totals(hourly_sector_gas(spark, base), ["region", "sector"], "mmcf",
-                            out="mmcf")
+    d = rollup.daily_totals(hourly_sector_gas(spark, base, station_table),
+                            ["region", "sector"], "mmcf", out="mmcf")
     return d.select("region", "sector", "day", "mmcf", mmcf_to_bcf("mmcf").alias("bcf"))
 
 
 def weather_response_monthly(spark: SparkSession, base: str,
-                             forecast_start: str = "2025-04-01") -> DataFrame:
+                             forecast_start: str = "2025-04-01",
+                             station_table: DataFrame | None = None) -> DataFrame:
     """Monthly residential Bcf against summed hourly HDD per region."""
     start = F.lit(forecast_start).cast("date")
-    temps = region_temperature(spark, base)
+    temps = region_temperature(spark, base, station_table)
     hdd = temps.groupBy("region", F.trunc("ts", "month").alias("month")).agg(
         F.sum(heating_degrees("mean_t", SHAPE_HEAT_BASE)).alias("hdd"))
     res = regional_monthly_consumption(spark, base).select("region", "month",

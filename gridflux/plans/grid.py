@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflux.functions.calendar import shift_hours, to_local_hour
+from gridflux.functions.calendar import local_wall_hour, shift_hours
 from gridflux.functions.numeric import round_half_even
 from gridflux.operators import align, gaps, reshape, rollup
 from gridflux.operators.common import bounded_broadcast, running, whole
@@ -192,11 +192,11 @@ def hourly_calendar_spine(spark: SparkSession, base: str) -> DataFrame:
     return align.fill_hour_gaps(fm, ["respondent", "fuel_type"], "mw")
 
 
-def local_hours(spark: SparkSession, base: str) -> DataFrame:
+def to_local_hour(spark: SparkSession, base: str) -> DataFrame:
     """UTC generation hours as Denver wall-clock and fixed UTC-7 hours."""
     fm = fuel_mix(spark, base)
     return fm.select("respondent", "fuel_type", "ts",
-                     to_local_hour("ts", "America/Denver").alias("denver_ts"),
+                     local_wall_hour("ts", "America/Denver").alias("denver_ts"),
                      shift_hours("ts", -7).alias("fixed_ts"))
 
 

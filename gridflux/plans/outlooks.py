@@ -49,10 +49,12 @@ def damped_trend_forecast(spark: SparkSession, base: str, steps: int = 48) -> Da
     return models.damped_trend(trend, ["respondent"], steps)
 
 
-def residential_hours(spark: SparkSession, base: str) -> DataFrame:
+def residential_hours(spark: SparkSession, base: str,
+                      station_table: DataFrame | None = None) -> DataFrame:
     """Hourly residential gas with the region's mean temperature and HDD."""
-    hourly = gas.hourly_sector_gas(spark, base).filter(F.col("sector") == "residential")
-    temps = gas.region_temperature(spark, base).select("region", "ts", "mean_t")
+    hourly = gas.hourly_sector_gas(spark, base, station_table).filter(
+        F.col("sector") == "residential")
+    temps = gas.region_temperature(spark, base, station_table).select("region", "ts", "mean_t")
     return (hourly.join(temps, ["region", "ts"])
             .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)))
 
@@ -63,9 +65,10 @@ def degree_day_model(hours: DataFrame) -> DataFrame:
     return models.quadratic_fit(smooth, ["region"], "hdd", "y")
 
 
-def degree_day_regression(spark: SparkSession, base: str) -> DataFrame:
+def degree_day_regression(spark: SparkSession, base: str,
+                          station_table: DataFrame | None = None) -> DataFrame:
     """Per-region fit of smoothed residential gas use on HDD and HDD squared."""
-    return degree_day_model(residential_hours(spark, base))
+    return degree_day_model(residential_hours(spark, base, station_table))
 
 
 def baseline(rows: DataFrame, coef: DataFrame) -> DataFrame:
@@ -100,19 +103,22 @@ def residential_forecast(hours: DataFrame, future: DataFrame, trees: int = 150,
                          F.greatest(F.col("baseline") + correction, F.lit(0.0)).alias("forecast"))
 
 
-def residential_future(spark: SparkSession, base: str) -> DataFrame:
+def residential_future(spark: SparkSession, base: str,
+                       station_table: DataFrame | None = None) -> DataFrame:
     """Hours with a region temperature but no residential value to learn from."""
-    hours = residential_hours(spark, base)
+    hours = residential_hours(spark, base, station_table)
     known = hours.filter(F.col("mmcf").isNotNull()).select("region", "ts")
-    temps = gas.region_temperature(spark, base).select("region", "ts", "mean_t")
+    temps = gas.region_temperature(spark, base, station_table).select("region", "ts", "mean_t")
     regions = hours.select("region").distinct()
     return (temps.join(regions, "region").join(known, ["region", "ts"], "left_anti")
             .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)).select("region", "ts", "hdd"))
 
 
-def residential_forest_forecast(spark: SparkSession, base: str) -> DataFrame:
+def residential_forest_forecast(spark: SparkSession, base: str,
+                                station_table: DataFrame | None = None) -> DataFrame:
     """Hourly residential gas forecast: degree-day model plus forest correction."""
-    return residential_forecast(residential_hours(spark, base), residential_future(spark, base))
+    return residential_forecast(residential_hours(spark, base, station_table),
+                                residential_future(spark, base, station_table))
 
 
 def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
@@ -152,9 +158,10 @@ def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
     return out.select(*keys, "h", "ts", F.greatest(value, F.lit(0.0)).alias("forecast"))
 
 
-def forecast_decomposed(spark: SparkSession, base: str, steps: int = 720) -> DataFrame:
+def forecast_decomposed(spark: SparkSession, base: str, steps: int = 720,
+                        station_table: DataFrame | None = None) -> DataFrame:
     """30-day hourly commercial and industrial gas forecasts per region."""
-    hourly = gas.hourly_sector_gas(spark, base).filter(
+    hourly = gas.hourly_sector_gas(spark, base, station_table).filter(
         F.col("sector").isin("commercial", "industrial") & F.col("mmcf").isNotNull())
     return decomposed_forecast(hourly, steps)
 
@@ -177,11 +184,12 @@ def sector_outlook(hourly: DataFrame, residential: DataFrame, others: DataFrame
 
 
 def sector_demand_outlook(spark: SparkSession, base: str, as_of: str = "2025-06-30",
-                          horizon_days: int = 30) -> DataFrame:
+                          horizon_days: int = 30,
+                          station_table: DataFrame | None = None) -> DataFrame:
     """Daily regional and Lower-48 sector gas outlook, published as a vintage."""
-    hourly = gas.hourly_sector_gas(spark, base)
-    res = residential_forest_forecast(spark, base)
-    others = forecast_decomposed(spark, base, horizon_days * 24)
+    hourly = gas.hourly_sector_gas(spark, base, station_table)
+    res = residential_forest_forecast(spark, base, station_table)
+    others = forecast_decomposed(spark, base, horizon_days * 24, station_table)
     outlook = sector_outlook(hourly, res, others)
     published = F.lit(as_of).cast("date")
     batch = outlook.filter((F.col("day") > published)

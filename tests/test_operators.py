@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridflux.functions.calendar import to_local_hour
+from gridflux.functions.calendar import local_wall_hour
 from gridflux.functions.parse import parse_hour, parse_month, parse_number
 from gridflux.operators import align, decompose, forecast, gaps, models, reshape
 from gridflux.operators import weather as wx
@@ -55,7 +55,7 @@ def test_parse_text_fields(spark):
 def test_local_hour_repeats_in_autumn(spark):
     df = spark.createDataFrame([(datetime(2025, 11, 2, 7),), (datetime(2025, 11, 2, 8),)],
                                "ts timestamp_ntz")
-    got = [r[0] for r in df.select(to_local_hour("ts", "America/Denver")).collect()]
+    got = [r[0] for r in df.select(local_wall_hour("ts", "America/Denver")).collect()]
     assert got == [datetime(2025, 11, 2, 1), datetime(2025, 11, 2, 1)]
 
 
