@@ -147,11 +147,22 @@ FOREST_FEATURES = ["hour_sin", "hour_cos", "doy_sin", "doy_cos", "weekday"]
 
 def fit_residual_forest(train: DataFrame, label: str, trees: int = 150, depth: int = 16,
                         min_leaf: int = 10, seed: int = 42) -> PipelineModel:
-    """Pooled random forest of a (per-series scaled) residual on calendar features."""
+    """Pooled random forest of a (per-series scaled) residual on calendar features.
+
+    Every tree level is one pass over the training rows, so the rows are
+    spread over at least as many partitions as the session has cores.  Each
+    row keeps the id of its node between passes (checkpointed every ten
+    passes to the session's checkpoint folder) instead of every pass shipping
+    all deep trees to the executors to route the rows again.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees,
                                    maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed,
-                                   featureSubsetStrategy="all", predictionCol="_correction")
+                                   featureSubsetStrategy="all", predictionCol="_correction",
+                                   cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 

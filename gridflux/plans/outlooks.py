@@ -49,14 +49,29 @@ def damped_trend_forecast(spark: SparkSession, base: str, steps: int = 48) -> Da
     return models.damped_trend(trend, ["respondent"], steps)
 
 
+def residential_rows(hourly: DataFrame, temps: DataFrame) -> DataFrame:
+    """Hourly residential gas (region, ts, mmcf) with the region's mean
+    temperature and HDD from ``temps`` (region, ts, mean_t)."""
+    return (hourly.filter(F.col("sector") == "residential").select("region", "ts", "mmcf")
+            .join(temps.select("region", "ts", "mean_t"), ["region", "ts"])
+            .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)))
+
+
+def future_rows(hours: DataFrame, temps: DataFrame) -> DataFrame:
+    """Hours of the regions in ``hours`` that have a temperature but no
+    residential value to learn from, with their HDD."""
+    known = hours.filter(F.col("mmcf").isNotNull()).select("region", "ts")
+    regions = hours.select("region").distinct()
+    return (temps.select("region", "ts", "mean_t").join(regions, "region")
+            .join(known, ["region", "ts"], "left_anti")
+            .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)).select("region", "ts", "hdd"))
+
+
 def residential_hours(spark: SparkSession, base: str,
                       station_table: DataFrame | None = None) -> DataFrame:
     """Hourly residential gas with the region's mean temperature and HDD."""
-    hourly = gas.hourly_sector_gas(spark, base, station_table).filter(
-        F.col("sector") == "residential")
-    temps = gas.region_temperature(spark, base, station_table).select("region", "ts", "mean_t")
-    return (hourly.join(temps, ["region", "ts"])
-            .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)))
+    return residential_rows(gas.hourly_sector_gas(spark, base, station_table),
+                            gas.region_temperature(spark, base, station_table))
 
 
 def degree_day_model(hours: DataFrame) -> DataFrame:
@@ -106,19 +121,17 @@ def residential_forecast(hours: DataFrame, future: DataFrame, trees: int = 150,
 def residential_future(spark: SparkSession, base: str,
                        station_table: DataFrame | None = None) -> DataFrame:
     """Hours with a region temperature but no residential value to learn from."""
-    hours = residential_hours(spark, base, station_table)
-    known = hours.filter(F.col("mmcf").isNotNull()).select("region", "ts")
-    temps = gas.region_temperature(spark, base, station_table).select("region", "ts", "mean_t")
-    regions = hours.select("region").distinct()
-    return (temps.join(regions, "region").join(known, ["region", "ts"], "left_anti")
-            .withColumn("hdd", heating_degrees("mean_t", HDD_BASE)).select("region", "ts", "hdd"))
+    return future_rows(residential_hours(spark, base, station_table),
+                       gas.region_temperature(spark, base, station_table))
 
 
 def residential_forest_forecast(spark: SparkSession, base: str,
                                 station_table: DataFrame | None = None) -> DataFrame:
     """Hourly residential gas forecast: degree-day model plus forest correction."""
-    return residential_forecast(residential_hours(spark, base, station_table),
-                                residential_future(spark, base, station_table))
+    temps = gas.region_temperature(spark, base, station_table).checkpoint()
+    hours = residential_rows(gas.disaggregate(gas.monthly_sector_totals(spark, base), temps),
+                             temps).checkpoint()
+    return residential_forecast(hours, future_rows(hours, temps))
 
 
 def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
@@ -186,10 +199,18 @@ def sector_outlook(hourly: DataFrame, residential: DataFrame, others: DataFrame
 def sector_demand_outlook(spark: SparkSession, base: str, as_of: str = "2025-06-30",
                           horizon_days: int = 30,
                           station_table: DataFrame | None = None) -> DataFrame:
-    """Daily regional and Lower-48 sector gas outlook, published as a vintage."""
-    hourly = gas.hourly_sector_gas(spark, base, station_table)
-    res = residential_forest_forecast(spark, base, station_table)
-    others = forecast_decomposed(spark, base, horizon_days * 24, station_table)
+    """Daily regional and Lower-48 sector gas outlook, published as a vintage.
+
+    The region temperatures and the hourly sector table feed three models, so
+    both are written once (checkpointed) and read back by each of them.
+    """
+    temps = gas.region_temperature(spark, base, station_table).checkpoint()
+    hourly = gas.disaggregate(gas.monthly_sector_totals(spark, base), temps).checkpoint()
+    hours = residential_rows(hourly, temps).checkpoint()
+    res = residential_forecast(hours, future_rows(hours, temps))
+    others = decomposed_forecast(hourly.filter(F.col("sector").isin("commercial", "industrial")
+                                               & F.col("mmcf").isNotNull()),
+                                 horizon_days * 24)
     outlook = sector_outlook(hourly, res, others)
     published = F.lit(as_of).cast("date")
     batch = outlook.filter((F.col("day") > published)
