@@ -16,6 +16,39 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * scale) / scale
 
 
+def _split(a: Column) -> tuple[Column, Column]:
+    """Veltkamp split of a double into two halves of 26 significant bits."""
+    c = a * F.lit(134217729.0)
+    high = c - (c - a)
+    return high, a - high
+
+
+def fixed_decimals(c: Column | str, digits: int) -> Column:
+    """Text of ``c`` with exactly ``digits`` decimals, rounded to nearest from
+    the exact binary value of the double (an exact tie goes to even); null
+    stays null.
+
+    ``x * 10^d`` is formed together with its exact rounding error (Dekker's
+    product), so a product that lands on .5 only through rounding is resolved
+    the way the stored value actually lies, e.g. 0.1235 (stored as
+    0.12349999...) gives 0.123.
+    """
+    x = _col(c)
+    scale = F.lit(float(10 ** digits))
+    p = x * scale
+    xh, xl = _split(x)
+    sh, sl = _split(scale)
+    err = xl * sl - (((p - xh * sh) - xl * sh) - xh * sl)
+    tie = (p - F.floor(p)) == 0.5
+    n = (F.when(tie & (err > 0), F.ceil(p)).when(tie & (err < 0), F.floor(p))
+         .otherwise(F.rint(p)).cast("long"))
+    unit = 10 ** digits
+    whole_part = (F.abs(n) / unit).cast("long").cast("string")
+    frac_part = F.lpad((F.abs(n) % unit).cast("string"), digits, "0")
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(x.isNotNull(), F.concat(sign, whole_part, F.lit("."), frac_part))
+
+
 def truncate_tenths(c: Column | str) -> Column:
     """Null as 0, otherwise truncated toward zero at one decimal."""
     x = F.coalesce(_col(c), F.lit(0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflux.functions.calendar import local_wall_hour, shift_hours
-from gridflux.functions.numeric import round_half_even
+from gridflux.functions.numeric import fixed_decimals
 from gridflux.operators import align, gaps, reshape, rollup
 from gridflux.operators.common import bounded_broadcast, running, whole
 from gridflux.operators.ratios import apply_ratio_rules, ratio_audit as audit_ratios
@@ -208,12 +208,12 @@ def export_feature_csv(spark: SparkSession, base: str) -> DataFrame:
     wide = pivot_fuels(fuel_mix(spark, base))
     text = wide.select(
         "respondent", "ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("date"),
-        *[F.format_string("%.3f", round_half_even(c, 3)).alias(c) for c in EXPORT_COLUMNS])
+        *[fixed_decimals(c, 3).alias(c) for c in EXPORT_COLUMNS])
     path = work_path(spark, "feature_csv")
-    sinks.export_csv(text.drop("ts").withColumn("_order", F.col("date")), path,
-                     "respondent", ["_order"])
+    # The zero-padded date text sorts in time order.
+    sinks.export_csv(text.drop("ts"), path, "respondent", ["date"])
     schema = "date string, " + ", ".join(f"{c} string" for c in EXPORT_COLUMNS) + \
-        ", _order string, respondent string"
+        ", respondent string"
     back = spark.read.option("header", True).schema(schema).csv(path)
     return back.select("respondent", "date",
                        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS])

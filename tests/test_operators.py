@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflux.functions.calendar import local_wall_hour
+from gridflux.functions.numeric import fixed_decimals
 from gridflux.functions.parse import parse_hour, parse_month, parse_number
 from gridflux.operators import align, decompose, forecast, gaps, models, reshape
 from gridflux.operators import weather as wx
@@ -52,6 +53,21 @@ def test_parse_text_fields(spark):
                                    None]
 
 
+def test_fixed_decimals_round_the_stored_double(spark):
+    # 0.1235 is stored just below the tie and 2.0005 just above, 0.0625 and 1.0625 are exact ties,
+    # and random values of many digits check against Python's exact formatting.
+    import random
+    rng = random.Random(7)
+    values = [0.1235, -0.1235, 2.0005, 0.0625, 1.0625, -0.0001, 1250.0, 0.0015, 1e-9, None]
+    values += [rng.uniform(-5000, 5000) for _ in range(2000)]
+    values += [round(rng.uniform(-5000, 5000), rng.randint(3, 5)) for _ in range(2000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r[0] for r in df.orderBy("i").select(fixed_decimals("x", 3)).collect()]
+    assert got[:10] == ["0.123", "-0.123", "2.001", "0.062", "1.062", "-0.000", "1250.000",
+                        "0.002", "0.000", None]
+    assert got[10:] == ["%.3f" % v for v in values[10:]]
+
+
 def test_local_hour_repeats_in_autumn(spark):
     df = spark.createDataFrame([(datetime(2025, 11, 2, 7),), (datetime(2025, 11, 2, 8),)],
                                "ts timestamp_ntz")
