@@ -263,12 +263,19 @@ def forecast_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
             model = PipelineModel.load(model_path)
         except Exception:
             model = None
+    latest = models.latest_windows(feats, keys, outputs)
+    empty = series.sparkSession.createDataFrame(
+        [], "respondent string, h int, ts timestamp_ntz, ratio double")
     if model is None:
         train = models.ratio_training_rows(feats, series, keys, "ratio", outputs)
+        if train.isEmpty():
+            # No series has a complete window followed by its outputs.
+            return empty
         model = models.fit_window_regression(train)
         if model_path:
             model.write().overwrite().save(model_path)
-    latest = models.latest_windows(feats, keys, outputs)
+    if latest.isEmpty():
+        return empty
     scored = model.transform(latest)
     return scored.select(*keys, F.col("h").cast("int").alias("h"),
                          F.col("forecast_ts").alias("ts"),
