@@ -145,7 +145,9 @@ def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
     keys = ["region", "sector"]
     parts = trend_of(series, keys, "mmcf")
     n = F.count(F.lit(1)).over(whole(keys))
-    parts = parts.withColumn("_P", F.when(n >= 672, F.lit(168)).otherwise(F.lit(24)))
+    # The parts feed the trend, both seasonal periods and the statistics, so
+    # they are written once instead of being recomputed for each.
+    parts = parts.withColumn("_P", F.when(n >= 672, F.lit(168)).otherwise(F.lit(24))).checkpoint()
     trend_fc = models.damped_trend(parts.select(*keys, "ts", "trend"), keys, steps)
     seasonal_fc = None
     for period in (24, 168):
@@ -176,7 +178,7 @@ def forecast_decomposed(spark: SparkSession, base: str, steps: int = 720,
     """30-day hourly commercial and industrial gas forecasts per region."""
     hourly = gas.hourly_sector_gas(spark, base, station_table).filter(
         F.col("sector").isin("commercial", "industrial") & F.col("mmcf").isNotNull())
-    return decomposed_forecast(hourly, steps)
+    return decomposed_forecast(hourly.checkpoint(), steps)
 
 
 def sector_outlook(hourly: DataFrame, residential: DataFrame, others: DataFrame
