@@ -36,7 +36,10 @@ def attach_asof(facts: DataFrame, points: DataFrame, keys: Sequence[str],
     times that are not fact times also yield rows, with the fact columns null.
     With ``fact_flag``, a boolean column of that name tells fact rows apart.
     Done as a union and a running ``last(ignorenulls)`` per series, so there is
-    no range join and each series is scanned once in time order.
+    no range join and each series is scanned once in time order.  The union is
+    hash-partitioned by the series keys once; that partitioning serves both the
+    per-hour merge and the window, so the rows are shuffled a single time.
+    A series holds one row per hour, so no partition outgrows its calendar.
     """
     fact_cols = [c for c in facts.columns if c not in (*keys, ts)]
     f = facts.select(*keys, ts, *fact_cols, F.lit(None).cast("double").alias("_p"),
@@ -44,7 +47,7 @@ def attach_asof(facts: DataFrame, points: DataFrame, keys: Sequence[str],
     p = points.select(*keys, ts, *[F.lit(None).cast(facts.schema[c].dataType).alias(c)
                                    for c in fact_cols],
                       F.col(value).cast("double").alias("_p"), F.lit(False).alias("_fact"))
-    merged = (f.unionByName(p).groupBy(*keys, ts)
+    merged = (f.unionByName(p).repartition(*keys).groupBy(*keys, ts)
               .agg(*[F.max(F.when(F.col("_fact"), F.col(c))).alias(c) for c in fact_cols],
                    F.max("_p").alias("_p"), F.max("_fact").alias("_fact")))
     out = merged.withColumn(value, F.last("_p", ignorenulls=True).over(running(keys, ts)))
