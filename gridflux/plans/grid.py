@@ -68,8 +68,10 @@ def pivot_fuel_mix(spark: SparkSession, base: str) -> DataFrame:
         "respondent", "region", "ts", *FUEL_COLUMNS.values())
 
 
-def folded_fuels(spark: SparkSession, base: str) -> DataFrame:
-    return reshape.fold_categories(fuel_mix(spark, base), metric_rules(spark, base, "fold_mw"),
+def folded_fuels(spark: SparkSession, base: str, fm: DataFrame | None = None) -> DataFrame:
+    """Fuel rows folded by the regional rules; ``fm`` is an already loaded fuel mix."""
+    fm = fuel_mix(spark, base) if fm is None else fm
+    return reshape.fold_categories(fm, metric_rules(spark, base, "fold_mw"),
                                    ["respondent", "region", "ts"], "fuel_type", "mw")
 
 
@@ -91,7 +93,7 @@ def fold_capacity_technologies(spark: SparkSession, base: str) -> DataFrame:
                                                "capacity_mw")
 
 
-def capacity_asof(spark: SparkSession, base: str) -> DataFrame:
+def capacity_asof(spark: SparkSession, base: str, fm: DataFrame | None = None) -> DataFrame:
     """Folded hourly fuel rows with the latest known capacity at or before them.
 
     Capacity reports reach a fuel series through the rule mapping of their
@@ -103,7 +105,7 @@ def capacity_asof(spark: SparkSession, base: str) -> DataFrame:
     mapping = bounded_broadcast(rules.select(
         "region", F.col("mw_metric").alias("fuel_type"),
         F.col("capacity_technology").alias("technology")).distinct())
-    facts = folded_fuels(spark, base).join(mapping.select("region", "fuel_type"),
+    facts = folded_fuels(spark, base, fm).join(mapping.select("region", "fuel_type"),
                                            ["region", "fuel_type"], "left_semi")
     points = (folded_capacity(spark, base).join(mapping, ["region", "technology"])
               .select("respondent", "region", "fuel_type", F.col("reported_at").alias("ts"),
@@ -121,8 +123,9 @@ def attach_capacity_asof(spark: SparkSession, base: str) -> DataFrame:
                                              "capacity_mw")
 
 
-def rated(spark: SparkSession, base: str) -> DataFrame:
-    return apply_ratio_rules(capacity_asof(spark, base),
+def rated(spark: SparkSession, base: str, fm: DataFrame | None = None) -> DataFrame:
+    """Hourly ratios of every rule; ``fm`` is an already loaded fuel mix."""
+    return apply_ratio_rules(capacity_asof(spark, base, fm),
                              read_table(spark, base, "ratio_rules"))
 
 

@@ -322,7 +322,8 @@ def regional_weather(spark: SparkSession, base: str) -> DataFrame:
     """Spliced station temperatures extended with analog months, forward filled,
     trimmed to the feature range, averaged per region and hour."""
     spliced = wsrc.splice_forecast_weather(read_table(spark, base, "weather_blocks"))
-    hist = spliced.select("station_code", "ts", "temperature_2m")
+    # Read by the analog replay and by the final fill: expanded once.
+    hist = spliced.select("station_code", "ts", "temperature_2m").checkpoint()
     analog = gaps.forward_fill(hist, ["station_code"], ["temperature_2m"])
     extended = hist.unionByName(
         wx.analog_extend(analog, read_table(spark, base, "analog_months"))
@@ -337,8 +338,12 @@ def regional_weather(spark: SparkSession, base: str) -> DataFrame:
 
 def regional_feature_table(spark: SparkSession, base: str) -> DataFrame:
     """Hourly features per respondent from the raw feeds: weather, load,
-    interchange, folded and filled fuel output, capacity ratios and masks."""
-    fm = grid.fuel_mix(spark, base)
+    interchange, folded and filled fuel output, capacity ratios and masks.
+
+    The parsed fuel mix and demand rows feed several branches, so each is
+    loaded from the landed records once and written (checkpointed) for reuse.
+    """
+    fm = grid.fuel_mix(spark, base).checkpoint()
     zero_rules = grid.metric_rules(spark, base, "zero_before")
     zeroed = gaps.zero_fill_before(fm, zero_rules, ["respondent"], "fuel_type", "mw")
     rest = fm.join(zero_rules.select("region", F.col("source_name").alias("fuel_type")).distinct(),
@@ -348,9 +353,9 @@ def regional_feature_table(spark: SparkSession, base: str) -> DataFrame:
     folded = reshape.fold_categories(fuel, grid.metric_rules(spark, base, "fold_mw"),
                                      ["respondent", "region", "ts"], "fuel_type", "mw")
     folded = gaps.backfill_gated(folded, ["respondent", "fuel_type"], "mw", BACKFILL_CUTOFF)
-    ratios = grid.rated(spark, base).select("respondent", "ts", F.lower("ratio_name").alias("_f"),
+    ratios = grid.rated(spark, base, fm).select("respondent", "ts", F.lower("ratio_name").alias("_f"),
                                             F.col("ratio").alias("_v"))
-    gd = demand.grid_demand(spark, base).filter(F.col("type").isin("D", "TI"))
+    gd = demand.grid_demand(spark, base).filter(F.col("type").isin("D", "TI")).checkpoint()
     demand_long = gd.select("respondent", "ts",
                             F.when(F.col("type") == "D", "load_mw").otherwise("interchange_mw")
                             .alias("_f"), F.col("mw").alias("_v"))
