@@ -179,9 +179,14 @@ def backfill_gated(spark: SparkSession, base: str, cutoff: str = "2025-01-01 00:
 
 def mask_after_cutoff(spark: SparkSession, base: str,
                       cutoff: str = "2025-06-27 23:00:00") -> DataFrame:
-    """Null other-fuel output and its ratio after the last trusted hour."""
-    wide = pivot_fuels(fuel_mix(spark, base)).select("respondent", "ts", "oth_mw")
-    oth = (rated(spark, base).filter(F.col("ratio_name") == "OTH_RATIO")
+    """Null other-fuel output and its ratio after the last trusted hour.
+
+    Both branches start from one loaded fuel mix, so the loader's
+    de-duplication shuffle is planned once and reused.
+    """
+    fm = fuel_mix(spark, base)
+    wide = pivot_fuels(fm).select("respondent", "ts", "oth_mw")
+    oth = (rated(spark, base, fm).filter(F.col("ratio_name") == "OTH_RATIO")
            .select("respondent", "ts", F.col("ratio").alias("oth_ratio")))
     keep = F.col("ts") <= F.lit(cutoff).cast("timestamp_ntz")
     return (wide.join(oth, ["respondent", "ts"], "left")
