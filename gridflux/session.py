@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every gridflux job relies on: UTC wall clock for date arithmetic,
-# adaptive execution for join strategy, partition coalescing and skew splits.
+# adaptive execution for join strategy, partition coalescing and skew splits
+# (in joins and in the rebalanced partitions of table writes).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",

@@ -23,10 +23,16 @@ from gridflux.sources.feeds import pick_per_key
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, clustered so each partition value gets few files."""
+    """Write ``df`` as Parquet, clustered so each partition value gets few files.
+
+    The rebalance hint clusters rows by the partition columns and lets adaptive
+    execution split a partition value that holds a large share of the rows
+    over several tasks (several files), so one hot value never lands in a
+    single writer; small values are merged.
+    """
     writer = df
     if partition_by:
-        writer = df.repartition(*partition_by)
+        writer = df.hint("rebalance", *partition_by)
     w = writer.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -61,7 +67,7 @@ def _stage_and_swap(spark: SparkSession, merged: DataFrame, path: str,
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(merged, staging, partition_by)
     staged = spark.read.parquet(staging)
-    w = staged.repartition(*partition_by).write.mode("overwrite")
+    w = staged.hint("rebalance", *partition_by).write.mode("overwrite")
     w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     w.partitionBy(*partition_by).parquet(path)
     _delete_own_folder(spark, staging)
