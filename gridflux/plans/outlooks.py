@@ -7,7 +7,8 @@ statistics are grouped aggregates, learners are pooled MLlib fits.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflux.functions.numeric import heating_degrees, mmcf_to_bcf
@@ -27,6 +28,8 @@ AMPLITUDE_FACTOR = {"commercial": 1.2, "industrial": 0.8}
 # Output block of the ratio model per ratio.
 RATIO_OUTPUTS = {"NG_RATIO": 12, "COAL_RATIO": 24}
 RATIO_INPUTS = 144
+# Period of the seasonal-naive baseline the ratio model corrects (hours).
+RATIO_SEASON = 24
 
 
 def trend_of(series: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -236,25 +239,44 @@ def ratio_series(rows: DataFrame, ratio_name: str) -> DataFrame:
     return rows.filter(F.col("ratio_name") == ratio_name).select("respondent", "ts", "ratio")
 
 
-def scaled_covariates(spark: SparkSession, base: str) -> DataFrame:
-    """Load and interchange z-scored per respondent (population statistics)."""
+def scaled_covariates(spark: SparkSession, base: str, until: str | None = None) -> DataFrame:
+    """Load and interchange z-scored per respondent (population statistics).
+
+    With ``until``, the statistics come only from hours before it, so a
+    held-out period does not inform the scaling of the hours before it.
+    """
     wide = demand.demand_wide(spark, base).select("respondent", "ts", "d_mw", "ti_mw")
     out = wide
+    seen = F.lit(True) if until is None else F.col("ts") < F.lit(until).cast("timestamp_ntz")
     for c in ("d_mw", "ti_mw"):
-        mean = F.avg(c).over(whole(["respondent"]))
-        std = F.stddev_pop(c).over(whole(["respondent"]))
+        x = F.when(seen, F.col(c))
+        mean = F.avg(x).over(whole(["respondent"]))
+        std = F.stddev_pop(x).over(whole(["respondent"]))
         scale = F.when(std.isNull() | (std == 0), F.lit(1.0)).otherwise(std)
         out = out.withColumn(f"{c}_z", (F.col(c) - mean) / scale)
     return out.select("respondent", "ts", "d_mw_z", "ti_mw_z")
 
 
+def seasonal_naive_in_window() -> Column:
+    """The window value one day before the target of step ``h``: the window
+    ends at the origin, so target - 24 h sits at 1-based position
+    inputs - 23 + h of ``history_vec``."""
+    return F.element_at(vector_to_array("history_vec"),
+                        F.col("h").cast("int") + (RATIO_INPUTS - RATIO_SEASON + 1))
+
+
 def forecast_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
                    model_path: str | None = None, retrain: bool = False) -> DataFrame:
     """Forecast a ratio ``outputs`` hours ahead from its last 144 hours and the
     scaled covariates at the forecast origin, clipped to [0, 1].
 
-    A model saved at ``model_path`` is reused unless ``retrain``.
+    The model learns the correction to the seasonal-naive value (the same hour
+    one day before the target, which lies inside the window for blocks of up
+    to a day), so its regularisation pulls toward that baseline rather than
+    toward zero.  A model saved at ``model_path`` is reused unless ``retrain``.
     """
+    if outputs > RATIO_SEASON:
+        raise ValueError(f"output blocks longer than {RATIO_SEASON} hours are not supported")
     keys = ["respondent"]
     rows = series.join(covariates, [*keys, "ts"], "left")
     feats = models.window_features(rows, keys, "ratio", ["d_mw_z", "ti_mw_z"],
@@ -273,15 +295,59 @@ def forecast_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
         if train.isEmpty():
             # No series has a complete window followed by its outputs.
             return empty
-        model = models.fit_window_regression(train)
+        model = models.fit_window_regression(
+            train.withColumn("y", F.col("y") - seasonal_naive_in_window()))
         if model_path:
             model.write().overwrite().save(model_path)
     if latest.isEmpty():
         return empty
     scored = model.transform(latest)
+    value = F.col("_pred") + seasonal_naive_in_window()
     return scored.select(*keys, F.col("h").cast("int").alias("h"),
                          F.col("forecast_ts").alias("ts"),
-                         F.least(F.greatest(F.col("_pred"), F.lit(0.0)), F.lit(1.0)).alias("ratio"))
+                         F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)).alias("ratio"))
+
+
+def backtest_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
+                   holdout_start: str) -> DataFrame:
+    """Held-out accuracy of the ratio model for one ratio.
+
+    The model is fitted on the hours before ``holdout_start`` and forecasts
+    its output block from each series' last complete window before it.  The
+    forecast hours that have an actual are scored with the mean absolute
+    error, next to the seasonal-naive forecast (the same hour one day
+    earlier, known at the forecast origin).  ``series`` holds (respondent,
+    ts, ratio); one row per respondent with a scored hour.
+    """
+    cut = F.lit(holdout_start).cast("timestamp_ntz")
+    train = series.filter(F.col("ts") < cut)
+    pred = forecast_ratio(train, covariates, outputs)
+    actual = series.select("respondent", "ts", F.col("ratio").alias("_actual"))
+    naive = train.select("respondent", F.timestamp_add("HOUR", F.lit(24), "ts").alias("ts"),
+                         F.col("ratio").alias("_naive"))
+    scored = (pred.join(actual, ["respondent", "ts"])
+              .join(naive, ["respondent", "ts"], "left"))
+    out = scored.groupBy("respondent").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("ratio") - F.col("_actual"))).alias("mae_model"),
+        F.avg(F.abs(F.col("_naive") - F.col("_actual"))).alias("mae_naive"))
+    skill = F.when(F.col("mae_naive") > 0, 1 - F.col("mae_model") / F.col("mae_naive"))
+    return out.select("respondent", "hours", "mae_model", "mae_naive", skill.alias("skill"))
+
+
+def ratio_forecast_backtest(spark: SparkSession, base: str,
+                            holdout_start: str = "2025-06-28 00:00:00") -> DataFrame:
+    """Held-out mean absolute error of the gas and coal ratio forecasts per
+    respondent, against the seasonal-naive forecast (see ``backtest_ratio``)."""
+    cov = scaled_covariates(spark, base, until=holdout_start).checkpoint()
+    rows = ratio_rows(spark, base)
+    out = None
+    for name, outputs in RATIO_OUTPUTS.items():
+        part = backtest_ratio(ratio_series(rows, name), cov, outputs, holdout_start).select(
+            "respondent", F.lit(name).alias("ratio_name"), "hours", "mae_model", "mae_naive",
+            "skill")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def forecast_generation_ratio(spark: SparkSession, base: str) -> DataFrame:
