@@ -31,6 +31,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not among those of ``dropped``.
+
+    The ids are written first, so Spark knows their size and broadcasts them only if small.
+    """
+    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id",
+                     "left_anti").select(*docs.columns)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow schema of a Spark schema string; needs a session, so call it on the driver."""
     return to_arrow_schema(StructType.fromDDL(schema))

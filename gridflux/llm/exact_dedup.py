@@ -34,6 +34,11 @@ def create_index(spark: SparkSession, table: str, path: str | None = None,
     return table
 
 
+def new_index(spark: SparkSession) -> str:
+    """An empty index of its own in the warehouse."""
+    return create_index(spark, f"text_digests_{uuid.uuid4().hex}")
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, n_chars): SHA-256 of the text without white space, and the code
     points of the original text; a null text counts as empty."""
@@ -73,5 +78,4 @@ def dedupe_batch(docs: DataFrame, index: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Find the exact copies among all ``documents``, starting from an empty index."""
-    index = create_index(spark, f"text_digests_{uuid.uuid4().hex}")
-    return dedupe_batch(read_table(spark, base, "documents"), index)
+    return dedupe_batch(read_table(spark, base, "documents"), new_index(spark))

@@ -9,12 +9,14 @@ window, and a text scores as its most toxic window.  Training and scoring are nu
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from math import copysign, log, sqrt
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,27 +301,47 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 6000,
         F.substring("text", 1, chars).alias("text"), "toxic", "h").orderBy("h", "text").collect()]
 
 
+def batch_scorer(spark: SparkSession, net: ToxicityNetwork | None) -> Callable[[list[str]], np.ndarray]:
+    """A function for tasks that scores a batch of texts; without a network, with 0."""
+    shared = spark.sparkContext.broadcast(net)  # its size does not depend on the data
+    scorers: list[Scorer] = []  # one for each task, which remembers words from batch to batch
+
+    def score(batch: list[str]) -> np.ndarray:
+        if shared.value is None or not batch:
+            return np.zeros(len(batch))
+        if not scorers:
+            scorers.append(Scorer(shared.value))
+        return scorers[0].score(batch).astype(float)
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, net: ToxicityNetwork | None) -> DataFrame:
     """(doc_id, score, predicted) for every row, from its whole text alone.
 
     A null or empty text scores as a window without words; without a network all scores
     are 0.  ``predicted`` is 1 from a score of 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)  # its size does not depend on the data
-    scorers: list[Scorer] = []
+    score = batch_scorer(docs.sparkSession, net)
 
     def rows(ids: list[int], batch: list[str]) -> dict[str, list]:
-        if shared.value is None or not batch:
-            scores = np.zeros(len(batch))
-        else:
-            if not scorers:
-                scorers.append(Scorer(shared.value))
-            scores = scorers[0].score(batch).astype(float)
+        scores = score(batch)
         return {"doc_id": ids, "score": scores, "predicted": (scores >= 0.5).astype(int)}
 
     return map_texts(texts(docs), rows, "doc_id long, score double, predicted int")
 
 
+def drop_toxic(docs: DataFrame, net: ToxicityNetwork | None) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below 0.5."""
+    score = batch_scorer(docs.sparkSession, net)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score([t or "" for t in batch["text"].to_pylist()]) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Score all ``documents`` with a network learned from four folds of five of ``labels``."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
