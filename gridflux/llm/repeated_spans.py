@@ -1,19 +1,15 @@
 """Removal of long byte strings that occur earlier in the corpus, by suffix arrays.
 
-Suffixes are only sorted where it can matter.  Every 100-byte string is filed under the
-first smallest hash of the 32-byte strings in it, its anchor; equal strings have equal anchors, and
+Suffixes are only sorted where it can matter.  Every 100-byte string is filed under the first
+smallest hash of the 20-byte strings in it, its anchor; equal strings have equal anchors, and
 neighbouring strings mostly share theirs, so a text falls into short runs with one anchor
-each.  One pass over the texts counts anchors.  A fixed-size table then tells each task what
-an anchor needs:
-
-- an anchor that occurs once has nothing to compare, and its text never moves;
-- where all runs of an anchor are identical, the first stays and the others are repeats;
-- runs that differ are shuffled by anchor, joined to one text in each task, and sorted by a
-  two-stage suffix sort: only suffixes smaller than their successor are compared directly,
-  the rest follow from scans over the buckets of first bytes.  Neighbours in the suffix
-  array with a long enough common prefix are repeats of the earliest;
-- where an anchor has so many differing runs that one task should not hold them, each of
-  its strings is matched by digest instead, which spreads them over all tasks.
+each.  One pass over the texts counts anchors, and a fixed-size table tells the next pass
+which runs can be left out because their anchor occurs once.  Of identical runs, which are
+grouped by digest, the first stays and the others are repeats.  What is left are different
+runs with the same anchor.  They are joined to one text in each task, and its suffixes are
+sorted in two stages: only suffixes smaller than their successor are compared directly, the
+rest follow from scans over the buckets of first bytes.  Neighbours in the suffix array with
+a long enough common prefix are repeats of the earliest.
 """
 
 from __future__ import annotations
@@ -29,13 +25,13 @@ from pyspark.sql import functions as F
 from gridflux.llm.common import arrow_schema, map_texts, record_batch, stored, texts
 from gridflux.sources.tables import read_table
 
-ANCHOR = 32
+ANCHOR = 20
 #: Bytes of text whose hashes are computed together, and whose suffixes are sorted together.
 TOGETHER, SORTED = 1 << 20, 1 << 20
-#: Strings under one anchor that a task may hold together.
-CROWDED = 300_000
+#: Different runs under one anchor that a task may hold together.
+CROWDED = 5000
 SLOT_BITS, CHUNK_BITS = 26, 18
-IDENTICAL, DIFFERING, MANY = 1, 2, 4
+IDENTICAL, DIFFERING = 1, 2
 
 _random = np.random.default_rng(3)
 CODES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -86,12 +82,16 @@ class Runs:
         stops = np.flatnonzero(inside & ~np.append(inside[1:] & ~new[1:], False)) + 1
         self.n = stops - self.first
         self.anchor = least[self.first]
-        self.digest = self.digests(self.first, self.n + span - 1)
+        self.digest = self.short_digest(self.first, self.n + span - 1)
 
     def digests(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Hashes of the strings of ``length`` bytes from ``first``."""
         return (self.sums[first + length] - self.sums[first]) * INVERSES[first]
 
+    def short_digest(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        """32 bits that tell apart strings with the same 64-bit anchor."""
+        return (mixed(self.digests(first, length)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
 
 def pieces(ids: list[int], batch: list[str], span: int) -> Iterator[tuple]:
     """Texts joined to pieces of about TOGETHER bytes: (bytes, text of each byte, position of
@@ -128,20 +128,14 @@ def anchor_needs(docs: DataFrame, span: int) -> np.ndarray:
     """
 
     def count(ids: list[int], batch: list[str]) -> dict[str, list]:
-        made = [np.zeros((0, 4), np.uint64)]
-        for data, _, _, ends, _, _ in pieces(ids, batch, span):
-            r = Runs(data, ends, span)
-            made.append(np.stack([r.anchor, r.digest, r.n.astype(np.uint64), np.ones_like(r.anchor)],
-                                 axis=1))
-        anchor, digest, n, runs = np.concatenate(made).view(np.int64).T
-        return {"anchor": anchor, "digest": digest, "n": n, "runs": runs}
-
-    runs = map_texts(docs, count, "anchor long, digest long, n long, runs long")
-    anchors = runs.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"),
-                                         F.sum("n").alias("n"), F.sum("runs").alias("runs"))
+        runs = [Runs(data, ends, span) for data, _, _, ends, _, _ in pieces(ids, batch, span)]
+        return {"anchor": np.concatenate([np.zeros(0, np.int64), *(r.anchor.view(np.int64) for r in runs)]),
+                "digest": np.concatenate([np.zeros(0, np.int32), *(r.digest for r in runs)])}
+
+    anchors = map_texts(docs, count, "anchor long, digest int").groupBy("anchor").agg(
+        F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("runs"))
     slot = F.shiftrightunsigned("anchor", 64 - SLOT_BITS)
-    needs = (F.when(F.col("low") == F.col("high"), IDENTICAL)
-             .when(F.col("n") < CROWDED, DIFFERING).otherwise(MANY))
+    needs = F.when(F.col("low") == F.col("high"), IDENTICAL).otherwise(DIFFERING)
     repeated = anchors.where("runs > 1").select(
         F.shiftright(slot, CHUNK_BITS).cast("int").alias("chunk"),
         slot.bitwiseAND((1 << CHUNK_BITS) - 1).cast("int").alias("slot"), needs.alias("needs"))
@@ -228,41 +222,62 @@ def joined_runs(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
     """(doc_id, first, n): strings of ``span`` bytes from ``first`` on that occur earlier."""
-    shared = docs.sparkSession.sparkContext.broadcast(anchor_needs(docs, span))
-    schema = "anchor long, digest long, doc_id long, first long, n long, run binary"
+    shared = docs.sparkSession.sparkContext.broadcast(anchor_needs(docs, span))  # 64 MB
+    shipped: set[int] = set()  # runs whose bytes this task has given
 
     def select(ids: list[int], batch: list[str]) -> dict[str, list]:
-        numbers, runs = [np.zeros((0, 5), np.int64)], []
+        made: dict[str, list] = {k: [] for k in ("anchor", "digest", "doc_id", "first", "n", "run")}
         for data, text, position, ends, owners, begins in pieces(ids, batch, span):
             r = Runs(data, ends, span)
             needs = shared.value[(r.anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-
-            def rows(anchor, digest, at, n):
-                return np.stack([anchor.view(np.int64), digest.view(np.int64), owners[text[at]],
-                                 at - begins[text[at]] + position[text[at]], n], axis=1)
-
-            same = needs == IDENTICAL
-            numbers.append(rows(r.anchor[same], r.digest[same], r.first[same], r.n[same]))
-            many = np.flatnonzero(needs >= MANY)
-            at = np.repeat(r.first[many] - np.cumsum(r.n[many]) + r.n[many], r.n[many]) + np.arange(
-                r.n[many].sum())
-            numbers.append(rows(np.repeat(r.anchor[many], r.n[many]), r.digests(at, span), at,
-                                np.ones_like(at)))
-            runs += [None] * (len(numbers[-1]) + len(numbers[-2]))
-            some = (needs & DIFFERING > 0) & (needs < MANY)
-            numbers.append(rows(r.anchor[some], r.digest[some], r.first[some], r.n[some]))
-            whole = data.tobytes()
-            runs += [whole[a:a + n + span - 1] for a, n in zip(r.first[some], r.n[some])]
-        made = np.concatenate(numbers).T
-        return dict(zip(("anchor", "digest", "doc_id", "first", "n"), made)) | {"run": runs}
-
-    found = stored(map_texts(docs, select, schema), "runs")
-    same = found.where("run IS NULL").drop("run")
-    earliest = stored(same.groupBy("anchor", "digest").agg(
-        F.min(F.struct("doc_id", "first")).alias("lead"), F.count(F.lit(1)).alias("runs"))
-        .where("runs > 1").drop("runs"), "earliest-runs")
-    repeats = same.join(earliest, ["anchor", "digest"]).where(
-        F.struct("doc_id", "first") != F.col("lead")).select("doc_id", "first", "n")
+            used = np.flatnonzero(needs)
+            at, n, whole = r.first[used], r.n[used], data.tobytes()
+            columns = (r.anchor[used].view(np.int64), r.digest[used], owners[text[at]],
+                       at - begins[text[at]] + position[text[at]], n)
+            runs = [None] * len(used)
+            keys = columns[0] ^ columns[1]
+            for k in np.flatnonzero(needs[used] >= DIFFERING).tolist():
+                if (key := int(keys[k])) not in shipped:
+                    shipped.add(key)
+                    runs[k] = whole[at[k]:at[k] + n[k] + span - 1]
+            if len(shipped) > 1_000_000:
+                shipped.clear()
+            for name, column in zip(made, (*columns, runs)):
+                made[name].append(column)
+        return {k: [x for part in v for x in part] if k == "run" else
+                np.concatenate(v) if v else [] for k, v in made.items()}
+
+    found = stored(map_texts(docs, select, "anchor long, digest int, doc_id long, first long, n int, "
+                                           "run binary"), "runs")
+    place = F.struct("doc_id", "first")
+    earliest = stored(found.groupBy("anchor", "digest").agg(
+        F.min(place).alias("lead"), F.count(F.lit(1)).alias("runs")), "earliest-runs")
+    repeats = found.drop("run").join(earliest.where("runs > 1"), ["anchor", "digest"]).where(
+        place != F.col("lead")).select("doc_id", "first", "n")
+    different = stored(found.where("run IS NOT NULL").groupBy("anchor", "digest")
+                       .agg(F.any_value("run").alias("run")).join(earliest, ["anchor", "digest"])
+                       .select("anchor", "lead.*", "run"), "different-runs")
+    crowded = stored(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"))
+                     .where(F.col("runs") > CROWDED).select("anchor"), "crowded-anchors")
+    return (repeats.union(sorted_repeats(different.join(crowded, "anchor", "left_anti"), span))
+            .union(spread_repeats(different.join(crowded, "anchor", "left_semi"), span)))
+
+
+def spread_repeats(runs: DataFrame, span: int) -> DataFrame:
+    """Repeats among runs whose anchor has too many for one task: each string goes by itself,
+    and equal strings meet in an aggregation that starts before the shuffle."""
+    each = runs.select("doc_id", "first", "run", F.explode(F.sequence(
+        F.lit(0), F.length("run") - span)).alias("k")).select(
+        "doc_id", (F.col("first") + F.col("k")).alias("first"),
+        F.unhex(F.md5(F.substring("run", F.col("k") + 1, F.lit(span)))).alias("string"))
+    lead = each.groupBy("string").agg(F.min(F.struct("doc_id", "first")).alias("lead"),
+                                      F.count(F.lit(1)).alias("times")).where("times > 1")
+    return each.join(stored(lead, "crowded-strings"), "string").where(
+        F.struct("doc_id", "first") != F.col("lead")).select("doc_id", "first", F.lit(1).alias("n"))
+
+
+def sorted_repeats(runs: DataFrame, span: int) -> DataFrame:
+    """Repeats among runs (anchor, doc_id, first, run), from suffix arrays of whole anchors."""
     arrow = arrow_schema("doc_id long, first long, n long")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,9 +301,8 @@ def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
         if held:
             yield flush(pa.Table.from_batches(held))
 
-    differing = (found.where("run IS NOT NULL").select("anchor", "doc_id", "first", "run")
-                 .repartition("anchor").sortWithinPartitions("anchor"))
-    return repeats.union(differing.mapInArrow(sort, "doc_id long, first long, n long"))
+    return runs.repartition("anchor").sortWithinPartitions("anchor").select(
+        "anchor", "doc_id", "first", "run").mapInArrow(sort, "doc_id long, first long, n long")
 
 
 def remove_repeats(docs: DataFrame, span: int = 100, with_text: bool = False) -> DataFrame:
@@ -303,12 +317,18 @@ def remove_repeats(docs: DataFrame, span: int = 100, with_text: bool = False) ->
     docs = texts(docs)
     spans = (repeated_strings(docs, span).groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("spans")))
+    # Texts are shuffled once, to meet their spans, and packed for that.
+    packed = map_texts(docs, lambda ids, batch: {
+        "doc_id": ids, "size": [len(t.encode()) for t in batch],
+        "text": [pa.compress(t.encode(), "zstd", asbytes=True) for t in batch]},
+        "doc_id long, size long, text binary")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
-    def cut(ids: list[int], batch: list[str], found: list[list[dict] | None]) -> dict[str, list]:
+    def cut(ids: list[int], sizes: list[int], batch: list[bytes],
+            found: list[list[dict] | None]) -> dict[str, list]:
         rows = []
-        for doc_id, text, repeated in zip(ids, batch, found):
-            data, kept, end, n = text.encode(), [], 0, 0
+        for doc_id, size, text, repeated in zip(ids, sizes, batch, found):
+            data, kept, end, n = pa.decompress(text, size, "zstd", asbytes=True), [], 0, 0
             for s in repeated or []:
                 if s["first"] > end or not n:
                     kept.append(data[end:s["first"]])
@@ -320,7 +340,7 @@ def remove_repeats(docs: DataFrame, span: int = 100, with_text: bool = False) ->
         names = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
         return {name: [r[k] for r in rows] for k, name in enumerate(names)}
 
-    return map_texts(docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans"), cut,
+    return map_texts(packed.join(spans, "doc_id", "left").select("doc_id", "size", "text", "spans"), cut,
                      schema + (", kept binary" if with_text else ""))
 
 
