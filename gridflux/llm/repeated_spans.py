@@ -222,14 +222,19 @@ def joined_runs(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
     """(doc_id, first, n): strings of ``span`` bytes from ``first`` on that occur earlier."""
-    shared = docs.sparkSession.sparkContext.broadcast(anchor_needs(docs, span))  # 64 MB
+    # 64 MB, but nearly all zeros; broadcast files take disk on every machine.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        pa.compress(anchor_needs(docs, span).tobytes(), "zstd", asbytes=True))
+    table: list[np.ndarray] = []  # unpacked once in each task
     shipped: set[int] = set()  # runs whose bytes this task has given
 
     def select(ids: list[int], batch: list[str]) -> dict[str, list]:
+        if not table:
+            table.append(np.frombuffer(pa.decompress(shared.value, 1 << SLOT_BITS, "zstd"), np.uint8))
         made: dict[str, list] = {k: [] for k in ("anchor", "digest", "doc_id", "first", "n", "run")}
         for data, text, position, ends, owners, begins in pieces(ids, batch, span):
             r = Runs(data, ends, span)
-            needs = shared.value[(r.anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+            needs = table[0][(r.anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
             used = np.flatnonzero(needs)
             at, n, whole = r.first[used], r.n[used], data.tobytes()
             columns = (r.anchor[used].view(np.int64), r.digest[used], owners[text[at]],
@@ -251,12 +256,12 @@ def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
                                            "run binary"), "runs")
     place = F.struct("doc_id", "first")
     earliest = stored(found.groupBy("anchor", "digest").agg(
-        F.min(place).alias("lead"), F.count(F.lit(1)).alias("runs")), "earliest-runs")
-    repeats = found.drop("run").join(earliest.where("runs > 1"), ["anchor", "digest"]).where(
+        F.min(place).alias("lead"), F.count(F.lit(1)).alias("runs"),
+        F.any_value("run", True).alias("run")), "earliest-runs")
+    repeats = found.drop("run").join(
+        earliest.where("runs > 1").select("anchor", "digest", "lead"), ["anchor", "digest"]).where(
         place != F.col("lead")).select("doc_id", "first", "n")
-    different = stored(found.where("run IS NOT NULL").groupBy("anchor", "digest")
-                       .agg(F.any_value("run").alias("run")).join(earliest, ["anchor", "digest"])
-                       .select("anchor", "lead.*", "run"), "different-runs")
+    different = earliest.where("run IS NOT NULL").select("anchor", "lead.*", "run")
     crowded = stored(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"))
                      .where(F.col("runs") > CROWDED).select("anchor"), "crowded-anchors")
     return (repeats.union(sorted_repeats(different.join(crowded, "anchor", "left_anti"), span))
