@@ -40,6 +40,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
                      "left_anti").select(*docs.columns)
 
 
+def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows at most: those with the smallest hashes of ``key``.
+
+    The cut is found on the keys alone, so the other columns are only read for the sample.
+    """
+    h = F.xxhash64(key)
+    last = df.select(h.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(h <= F.lit(last)) if last is not None else df.where(F.lit(False))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow schema of a Spark schema string; needs a session, so call it on the driver."""
     return to_arrow_schema(StructType.fromDDL(schema))

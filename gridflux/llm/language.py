@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import map_texts, texts
+from gridflux.llm.common import bounded_sample, map_texts, texts
 from gridflux.sources.tables import read_table
 
 #: Everything in ASCII that is not a letter separates words.
@@ -94,10 +94,9 @@ def build_filter(samples: list[tuple[str, str]], least: float = 2e-5,
 
 def training_sample(docs: DataFrame, rows: int = 6000, chars: int = 4000) -> list[tuple[str, str]]:
     """At most ``rows`` labelled texts, chosen by a hash of their ids, cut to ``chars``."""
-    sample = (docs.where("lang IS NOT NULL AND text IS NOT NULL")
-              .select("lang", F.substring("text", 1, chars).alias("text"),
-                      F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(rows))
-    return [(r.lang, r.text) for r in sample.collect()]
+    sample = bounded_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), rows)
+    return [(r.lang, r.text) for r in sample.select(
+        "lang", F.substring("text", 1, chars).alias("text")).collect()]
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:

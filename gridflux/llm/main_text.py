@@ -17,7 +17,7 @@ from math import exp, log1p
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import map_texts
+from gridflux.llm.common import bounded_sample, map_texts
 from gridflux.sources.tables import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
@@ -242,6 +242,5 @@ def extract_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
 def page_texts(spark: SparkSession, base: str, sample: int = 200) -> DataFrame:
     """Extract the main text of all ``pages``, with weights fitted to at most ``sample`` of them."""
     pages = read_table(spark, base, "pages")
-    some = (pages.where("length(html) BETWEEN 1 AND 50000").select("html", F.xxhash64("page_id").alias("h"))
-            .orderBy("h", "html").limit(sample).collect())
-    return extract_text(pages, train_weights([r.html for r in some]))
+    some = bounded_sample(pages.where("length(html) BETWEEN 1 AND 50000"), sample, "page_id")
+    return extract_text(pages, train_weights([r.html for r in some.select("html").collect()]))

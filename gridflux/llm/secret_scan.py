@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import map_texts, texts
+from gridflux.llm.common import bounded_sample, map_texts, texts
 from gridflux.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -231,11 +231,11 @@ def scan_secrets(docs: DataFrame, field: SecretField | None) -> DataFrame:
 
 def training_texts(docs: DataFrame, rows: int = 600, chars: int = 20_000) -> list[str]:
     """At most ``rows`` texts with a likely match and as many others, cut to ``chars``."""
-    known = docs.where("text IS NOT NULL").select(
-        F.substring("text", 1, chars).alias("text"), F.xxhash64("doc_id").alias("h"))
-    likely = F.col("text").rlike(r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|secret|token|api_?key)\W{1,4}\w{8}")
-    return [r.text for part in (known.where(likely), known.where(~likely))
-            for r in part.orderBy("h", "text").limit(rows).collect()]
+    likely = F.coalesce(F.col("text").rlike(
+        r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|secret|token|api_?key)\W{1,4}\w{8}"), F.lit(False))
+    return [r.text for part in (docs.where(likely), docs.where(~likely & F.col("text").isNotNull()))
+            for r in bounded_sample(part, rows).select(
+                F.substring("text", 1, chars).alias("text")).collect()]
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
