@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur earlier in the corpus, by suffix arrays.
 
 Suffixes are only sorted where it can matter.  Every 100-byte string is filed under the first
-smallest hash of the 20-byte strings in it, its anchor; equal strings have equal anchors, and
+smallest hash of the 32-byte strings in it, its anchor; equal strings have equal anchors, and
 neighbouring strings mostly share theirs, so a text falls into short runs with one anchor
 each.  One pass over the texts counts anchors, and a fixed-size table tells the next pass
 which runs can be left out because their anchor occurs once.  Of identical runs, which are
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridflux.llm.common import arrow_schema, map_texts, record_batch, stored, texts
 from gridflux.sources.tables import read_table
 
-ANCHOR = 20
+ANCHOR = 32
 #: Bytes of text whose hashes are computed together, and whose suffixes are sorted together.
 TOGETHER, SORTED = 1 << 20, 1 << 20
 #: Different runs under one anchor that a task may hold together.

@@ -213,7 +213,9 @@ def train_network(sample: list[tuple[str, int]], epochs: int = 3,
     word = np.array([f[0] for f in flat]).reshape(-1, WINDOW).T
     char = np.array([f[1] for f in flat]).reshape(-1, WINDOW, len(BEGINNINGS)).transpose(1, 0, 2)
     given = np.array([f[2:] for f in flat], np.float32).reshape(-1, WINDOW, 2).transpose(1, 0, 2)
-    weight = np.where(y == 1, min(2, (len(y) - y.sum()) / y.sum()), 1).astype(np.float32)
+    # The sample has more toxic texts than the corpus; clean windows weigh about three times as much.
+    rare = np.clip(0.3 * (len(y) - y.sum()) / y.sum(), 0.3, 2)
+    weight = np.where(y == 1, rare, 1).astype(np.float32)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.weights.items()}
     step, e = 0, EMBEDDED
     for _ in range(max(epochs, 200 * batch // len(y))):
