@@ -31,21 +31,26 @@ def fixed_decimals(c: Column | str, digits: int) -> Column:
     ``x * 10^d`` is formed together with its exact rounding error (Dekker's
     product), so a product that lands on .5 only through rounding is resolved
     the way the stored value actually lies, e.g. 0.1235 (stored as
-    0.12349999...) gives 0.123.
+    0.12349999...) gives 0.123.  Whole and fractional part are split first, which
+    is exact, so large values keep all their digits.
     """
-    x = _col(c)
-    scale = F.lit(float(10 ** digits))
-    p = x * scale
-    xh, xl = _split(x)
+    x = F.abs(_col(c))
+    whole = F.floor(F.when(x < 2.0 ** 62, x))
+    rest = F.coalesce(x - whole, F.lit(0.0))
+    unit = 10 ** digits
+    scale = F.lit(float(unit))
+    p = rest * scale
+    xh, xl = _split(rest)
     sh, sl = _split(scale)
     err = xl * sl - (((p - xh * sh) - xl * sh) - xh * sl)
     tie = (p - F.floor(p)) == 0.5
     n = (F.when(tie & (err > 0), F.ceil(p)).when(tie & (err < 0), F.floor(p))
          .otherwise(F.rint(p)).cast("long"))
-    unit = 10 ** digits
-    whole_part = (F.abs(n) / unit).cast("long").cast("string")
-    frac_part = F.lpad((F.abs(n) % unit).cast("string"), digits, "0")
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    # From 2^62 on, doubles are whole numbers.
+    whole_part = F.coalesce((whole + F.when(n == unit, 1).otherwise(0)).cast("string"),
+                            F.format_string("%.0f", x))
+    frac_part = F.lpad((n % unit).cast("string"), digits, "0")
+    sign = F.when(_col(c) < 0, F.lit("-")).otherwise(F.lit(""))
     return F.when(x.isNotNull(), F.concat(sign, whole_part, F.lit("."), frac_part))
 
 

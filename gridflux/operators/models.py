@@ -94,9 +94,9 @@ def quadratic_fit(df: DataFrame, keys: Sequence[str], x: str, y: str, min_rows:
                   ) -> DataFrame:
     """Least squares ``y = a + b1 x + b2 x^2`` per key from grouped moments.
 
-    A constant ``x`` makes the design rank one; the minimum-norm solution is
-    then used (coefficients proportional to (1, x, x^2)).  Keys with fewer
-    than ``min_rows`` rows give no row.
+    With one or two distinct ``x`` the design is singular; of all solutions, the one
+    with the smallest norm over the three coefficients is then used.  Keys with
+    fewer than ``min_rows`` rows give no row.
     """
     k = list(keys)
     d = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
@@ -111,14 +111,15 @@ def quadratic_fit(df: DataFrame, keys: Sequence[str], x: str, y: str, min_rows:
     full = (det > 1e-12 * (F.col("c11") * F.col("c22") + F.lit(1e-300)))
     b1 = F.when(full, (F.col("c22") * F.col("c1y") - F.col("c12") * F.col("c2y")) / det)
     b2 = F.when(full, (F.col("c11") * F.col("c2y") - F.col("c12") * F.col("c1y")) / det)
-    # Two distinct x values: the centred 2x2 system C has rank one and
-    # pinv(C) = C / trace(C)^2.
-    trace = F.col("c11") + F.col("c22")
-    b1_r1 = F.when(trace > 0, F.col("c11") * F.col("c1y") + F.col("c12") * F.col("c2y"))
-    b2_r1 = F.when(trace > 0, F.col("c12") * F.col("c1y") + F.col("c22") * F.col("c2y"))
-    norm = F.pow(trace, 2)
-    b1 = F.coalesce(b1, b1_r1 / norm, F.lit(0.0))
-    b2 = F.coalesce(b2, b2_r1 / norm, F.lit(0.0))
+    # Two distinct values l and h: the curve passes through both group means on the line
+    # of slope s, and (lh, -(l + h), 1) can be added freely, as it is 0 at l and h.
+    lo, hi = F.col("lo"), F.col("hi")
+    slope = F.col("c1y") / F.col("c11")
+    free = [lo * hi, -(lo + hi), F.lit(1.0)]
+    line = F.col("my") - slope * F.col("m1")
+    shift = (line * free[0] + slope * free[1]) / (free[0] * free[0] + free[1] * free[1] + 1)
+    b1 = F.coalesce(b1, slope - shift * free[1])
+    b2 = F.coalesce(b2, -shift)
     a = F.col("my") - b1 * F.col("m1") - b2 * F.col("m2")
     # Constant x: minimum-norm solution along v = (1, c, c^2).
     c = F.col("lo")

@@ -141,9 +141,9 @@ def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
     """max(0, damped trend + amplitude x seasonal-naive seasonal + residual term).
 
     ``series`` holds (region, sector, ts, mmcf).  The amplitude is the recent
-    over the overall spread of the seasonal part times a sector factor; the
-    commercial residual term is its mean fading as exp(-3h/H), the industrial
-    one its mean held within two standard deviations.
+    over the overall spread of the seasonal part times a sector factor.  The
+    commercial residual term is its mean fading as exp(-3h/H); an industrial
+    forecast has none and is held within two standard deviations of its own mean.
     """
     keys = ["region", "sector"]
     parts = trend_of(series, keys, "mmcf")
@@ -160,20 +160,21 @@ def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
     recent = F.row_number().over(ordered(keys, "ts", descending=True)) <= F.col("_P")
     stats = parts.withColumn("_recent", recent).groupBy(*keys).agg(
         F.stddev_pop(F.when(F.col("_recent"), F.col("seasonal"))).alias("_sr"),
-        F.stddev_pop("seasonal").alias("_sa"), F.avg("residual").alias("_rm"),
-        F.stddev_pop("residual").alias("_rs"))
+        F.stddev_pop("seasonal").alias("_sa"), F.avg("residual").alias("_rm"))
     factor = F.when(F.col("sector") == "commercial", AMPLITUDE_FACTOR["commercial"]) \
         .otherwise(AMPLITUDE_FACTOR["industrial"])
     amp = F.when(F.col("_sa") > 0, F.col("_sr") / F.col("_sa") * factor).otherwise(F.lit(1.0))
     h = F.col("h").cast("double")
-    resid = F.when(F.col("sector") == "commercial", F.col("_rm") * F.exp(-3.0 * h / steps)) \
-        .otherwise(F.least(F.greatest(F.col("_rm"), F.col("_rm") - 2 * F.col("_rs")),
-                           F.col("_rm") + 2 * F.col("_rs")))
+    resid = F.when(F.col("sector") == "commercial", F.col("_rm") * F.exp(-3.0 * h / steps))
     out = (trend_fc.join(seasonal_fc.select(*keys, "h", F.col("forecast").alias("_sf")),
                          [*keys, "h"], "left").join(stats, keys))
     value = F.col("forecast") + F.coalesce(F.col("_sf"), F.lit(0.0)) * amp + \
         F.coalesce(resid, F.lit(0.0))
-    return out.select(*keys, "h", "ts", F.greatest(value, F.lit(0.0)).alias("forecast"))
+    out = out.select(*keys, "h", "ts", value.alias("_v"))
+    mean, spread = F.avg("_v").over(whole(keys)), 2 * F.stddev_pop("_v").over(whole(keys))
+    held = F.when(F.col("sector") == "industrial",
+                  F.least(F.greatest("_v", mean - spread), mean + spread)).otherwise(F.col("_v"))
+    return out.select(*keys, "h", "ts", F.greatest(held, F.lit(0.0)).alias("forecast"))
 
 
 def forecast_decomposed(spark: SparkSession, base: str, steps: int = 720,
@@ -201,23 +202,47 @@ def sector_outlook(hourly: DataFrame, residential: DataFrame, others: DataFrame
     return regional.unionByName(l48)
 
 
+def extend_temperature(temps: DataFrame, until: Column) -> DataFrame:
+    """Continue (region, ts, mean_t) hourly to ``until``, beyond the weather forecast.
+
+    An added hour takes the region's mean over the same calendar day and hour of
+    earlier years, or where none is known, over the same hour of the last 14 days.
+    """
+    temps = temps.select("region", "ts", "mean_t")
+    ends = temps.groupBy("region").agg(F.max("ts").alias("_last"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    added = ends.filter(F.col("_last") < until).select("region", F.explode(
+        F.sequence(F.col("_last") + hour, until, hour)).alias("ts"))
+    day = [F.date_format("ts", "MM-dd").alias("_day"), F.hour("ts").alias("_hour")]
+    normal = temps.groupBy("region", *day).agg(F.avg("mean_t").alias("_normal"))
+    recent = (temps.join(ends, "region").filter(F.col("ts") > F.col("_last") - F.expr("INTERVAL 14 DAY"))
+              .groupBy("region", F.hour("ts").alias("_hour")).agg(F.avg("mean_t").alias("_recent")))
+    added = (added.select("region", "ts", *day).join(normal, ["region", "_day", "_hour"], "left")
+             .join(recent, ["region", "_hour"], "left"))
+    return temps.unionByName(added.select("region", "ts", F.coalesce("_normal", "_recent").alias("mean_t")))
+
+
 def sector_demand_outlook(spark: SparkSession, base: str, as_of: str = "2025-06-30",
                           horizon_days: int = 30,
                           station_table: DataFrame | None = None) -> DataFrame:
     """Daily regional and Lower-48 sector gas outlook, published as a vintage.
 
-    The region temperatures and the hourly sector table feed three models, so
-    both are written once (checkpointed) and read back by each of them.
+    Every sector is forecast from its last actual hour through ``horizon_days`` after
+    ``as_of``; temperatures beyond the weather forecast are normals.  The batch is
+    published into the landed vintages, and its rows are returned.  The region
+    temperatures and the hourly sector table feed three models, so both are written
+    once (checkpointed) and read back by each of them.
     """
-    temps = gas.region_temperature(spark, base, station_table).checkpoint()
+    published = F.lit(as_of).cast("date")
+    until = F.date_add(published, horizon_days).cast("timestamp_ntz") + F.expr("INTERVAL 23 HOUR")
+    temps = extend_temperature(gas.region_temperature(spark, base, station_table), until).checkpoint()
     hourly = gas.disaggregate(gas.monthly_sector_totals(spark, base), temps).checkpoint()
     hours = residential_rows(hourly, temps).checkpoint()
     res = residential_forecast(hours, future_rows(hours, temps))
-    others = decomposed_forecast(hourly.filter(F.col("sector").isin("commercial", "industrial")
-                                               & F.col("mmcf").isNotNull()),
-                                 horizon_days * 24)
-    outlook = sector_outlook(hourly, res, others)
-    published = F.lit(as_of).cast("date")
+    series = hourly.filter(F.col("sector").isin("commercial", "industrial") & F.col("mmcf").isNotNull())
+    ends = series.groupBy("region", "sector").agg(F.max("ts").alias("ts"))
+    steps = ends.agg(F.max(F.timestamp_diff("HOUR", F.col("ts"), until))).first()[0]
+    outlook = sector_outlook(hourly, res, decomposed_forecast(series, max(1, steps or 1)))
     batch = outlook.filter((F.col("day") > published)
                            & (F.col("day") <= F.date_add(published, horizon_days))).select(
         F.col("day").alias("valid_day"), published.alias("published"),
@@ -225,7 +250,10 @@ def sector_demand_outlook(spark: SparkSession, base: str, as_of: str = "2025-06-
         F.current_timestamp().cast("timestamp_ntz").alias("written_at"),
         F.lit(0).cast("long").alias("row_id"))
     path = work_path(spark, "sector_outlook_vintages")
-    return vintages.publish_outlook(spark, path, batch).drop("written_at")
+    vintages.publish_outlook(spark, path, read_table(spark, base, "outlook_vintages"))
+    return (vintages.publish_outlook(spark, path, batch).drop("written_at")
+            .filter((F.col("published") == published) & (F.col("forecast_model") == "hybrid")
+                    & F.col("sector").isin(*gas.SECTORS)))
 
 
 def ratio_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -66,7 +66,7 @@ def _stage_and_swap(spark: SparkSession, merged: DataFrame, path: str,
     table from it: only the staged partitions with ``dynamic``, else all."""
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(merged, staging, partition_by)
-    staged = spark.read.parquet(staging)
+    staged = read_back(spark, staging, merged)
     w = staged.hint("rebalance", *partition_by).write.mode("overwrite")
     w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     w.partitionBy(*partition_by).parquet(path)

@@ -59,6 +59,7 @@ def test_fixed_decimals_round_the_stored_double(spark):
     import random
     rng = random.Random(7)
     values = [0.1235, -0.1235, 2.0005, 0.0625, 1.0625, -0.0001, 1250.0, 0.0015, 1e-9, None]
+    values += [123456789012345.672, 1e17, -3e18, 2.0 ** 62, 0.9996, 7.9999]
     values += [rng.uniform(-5000, 5000) for _ in range(2000)]
     values += [round(rng.uniform(-5000, 5000), rng.randint(3, 5)) for _ in range(2000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
@@ -292,6 +293,20 @@ def test_quadratic_fit(spark):
     c = out["C"]  # constant x: minimum-norm solution along (1, 3, 9)
     assert (c.intercept, c.b_hdd, c.b_hdd_sq) == pytest.approx((10 / 91, 30 / 91, 90 / 91))
     assert "S" not in out
+    # Two distinct x: of all parabolas through (1, 3) and (2, 7), the one of smallest norm.
+    two = spark.createDataFrame([("T", x, y) for x, y in [(1.0, 3.0), (1.0, 3.0), (2.0, 7.0), (2.0, 7.0)]],
+                                "region string, hdd double, y double")
+    t = models.quadratic_fit(two, ["region"], "hdd", "y").first()
+    assert (t.intercept, t.b_hdd, t.b_hdd_sq) == pytest.approx((1.0, 1.0, 1.0))
+
+
+def test_extended_temperature_reaches_the_end_of_the_outlook(spark):
+    rows = [("R", datetime(2025, 6, 1) + timedelta(hours=i), 60.0 + i % 24) for i in range(24 * 20)]
+    df = spark.createDataFrame(rows, "region string, ts timestamp_ntz, mean_t double")
+    until = F.lit("2025-07-30 23:00:00").cast("timestamp_ntz")
+    out = outlooks.extend_temperature(df, until).toPandas()
+    assert len(out) == 60 * 24 and not out.duplicated(["region", "ts"]).any()
+    assert (out.mean_t == 60 + out.ts.dt.hour).all()
 
 
 def test_residential_forecast_learns_planted_signal(spark):
