@@ -35,7 +35,7 @@ def fixed_decimals(c: Column | str, digits: int) -> Column:
     is exact, so large values keep all their digits.
     """
     x = F.abs(_col(c))
-    whole = F.floor(F.when(x < 2.0 ** 62, x))
+    whole = F.floor(F.when(x < 2.0 ** 63, x))
     rest = F.coalesce(x - whole, F.lit(0.0))
     unit = 10 ** digits
     scale = F.lit(float(unit))
@@ -46,7 +46,7 @@ def fixed_decimals(c: Column | str, digits: int) -> Column:
     tie = (p - F.floor(p)) == 0.5
     n = (F.when(tie & (err > 0), F.ceil(p)).when(tie & (err < 0), F.floor(p))
          .otherwise(F.rint(p)).cast("long"))
-    # From 2^62 on, doubles are whole numbers.
+    # Doubles from 2^63 on are whole numbers, written with the digits that identify them.
     whole_part = F.coalesce((whole + F.when(n == unit, 1).otherwise(0)).cast("string"),
                             F.format_string("%.0f", x))
     frac_part = F.lpad((n % unit).cast("string"), digits, "0")
