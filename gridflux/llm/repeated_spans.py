@@ -121,7 +121,8 @@ def pieces(ids: list[int], batch: list[str], span: int) -> Iterator[tuple]:
 
 
 def anchor_needs(docs: DataFrame, span: int) -> np.ndarray:
-    """The table of what each anchor needs, by the top bits of its hash.
+    """The table of what each anchor needs, by the low bits of its hash; the top bits of a
+    smallest hash are mostly zeros.
 
     Its size is fixed.  Anchors that share a slot share their needs, which costs some
     shuffled rows and never a repeat.
@@ -134,7 +135,7 @@ def anchor_needs(docs: DataFrame, span: int) -> np.ndarray:
 
     anchors = map_texts(docs, count, "anchor long, digest int").groupBy("anchor").agg(
         F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("runs"))
-    slot = F.shiftrightunsigned("anchor", 64 - SLOT_BITS)
+    slot = F.col("anchor").bitwiseAND((1 << SLOT_BITS) - 1)
     needs = F.when(F.col("low") == F.col("high"), IDENTICAL).otherwise(DIFFERING)
     repeated = anchors.where("runs > 1").select(
         F.shiftright(slot, CHUNK_BITS).cast("int").alias("chunk"),
@@ -234,7 +235,7 @@ def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
         made: dict[str, list] = {k: [] for k in ("anchor", "digest", "doc_id", "first", "n", "run")}
         for data, text, position, ends, owners, begins in pieces(ids, batch, span):
             r = Runs(data, ends, span)
-            needs = table[0][(r.anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+            needs = table[0][(r.anchor & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)]
             used = np.flatnonzero(needs)
             at, n, whole = r.first[used], r.n[used], data.tobytes()
             columns = (r.anchor[used].view(np.int64), r.digest[used], owners[text[at]],
