@@ -27,10 +27,12 @@ from gridflux.sources.tables import read_table
 
 ANCHOR = 32
 #: Bytes of text whose hashes are computed together, and whose suffixes are sorted together.
-TOGETHER, SORTED = 1 << 20, 1 << 20
+TOGETHER, SORTED = 1 << 17, 1 << 20
 #: Different runs under one anchor that a task may hold together.
 CROWDED = 5000
 SLOT_BITS, CHUNK_BITS = 26, 18
+#: The bits that hold a position among bytes hashed together.
+PLACE = np.uint64(TOGETHER - 1)
 IDENTICAL, DIFFERING = 1, 2
 
 _random = np.random.default_rng(3)
@@ -65,15 +67,16 @@ class Runs:
         size, width = len(data), span - ANCHOR + 1
         self.sums = np.zeros(size + 1, np.uint64)
         np.cumsum(CODES[data] * POWERS[:size], out=self.sums[1:])
-        least = mixed(self.digests(np.arange(size - ANCHOR + 1), ANCHOR))
-        where = np.arange(len(least), dtype=np.int32)
-        seen = 1  # least and where hold the first smallest hash of so many positions
+        hashes = mixed((self.sums[ANCHOR:] - self.sums[:-ANCHOR]) * INVERSES[:size - ANCHOR + 1])
+        # Hashes are compared by their high bits; the low ones hold the position, so that one
+        # minimum gives the first smallest hash and its place.
+        least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
+        seen = 1  # positions that least covers
         while seen < width:
             step = min(seen, width - seen)
-            later = least[step:] < least[:-step]
-            least = np.where(later, least[step:], least[:-step])
-            where = np.where(later, where[step:], where[:-step])
+            least = np.minimum(least[:-step], least[step:])
             seen += step
+        where = (least & PLACE).astype(np.int32)
         starts = np.arange(len(least))
         inside = starts + span <= ends[:len(least)]
         new = inside.copy()
@@ -81,7 +84,7 @@ class Runs:
         self.first = np.flatnonzero(new)
         stops = np.flatnonzero(inside & ~np.append(inside[1:] & ~new[1:], False)) + 1
         self.n = stops - self.first
-        self.anchor = least[self.first]
+        self.anchor = hashes[where[self.first]]
         self.digest = self.short_digest(self.first, self.n + span - 1)
 
     def digests(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
