@@ -27,7 +27,7 @@ from gridflux.sources.tables import read_table
 
 ANCHOR = 32
 #: Bytes of text whose hashes are computed together, and whose suffixes are sorted together.
-TOGETHER, SORTED = 1 << 17, 1 << 20
+TOGETHER, SORTED = 1 << 17, 1 << 19
 #: Different runs under one anchor that a task may hold together.
 CROWDED = 5000
 SLOT_BITS, CHUNK_BITS = 26, 18
@@ -132,9 +132,12 @@ def anchor_needs(docs: DataFrame, span: int) -> np.ndarray:
     """
 
     def count(ids: list[int], batch: list[str]) -> dict[str, list]:
-        runs = [Runs(data, ends, span) for data, _, _, ends, _, _ in pieces(ids, batch, span)]
-        return {"anchor": np.concatenate([np.zeros(0, np.int64), *(r.anchor.view(np.int64) for r in runs)]),
-                "digest": np.concatenate([np.zeros(0, np.int32), *(r.digest for r in runs)])}
+        anchors, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for data, _, _, ends, _, _ in pieces(ids, batch, span):
+            r = Runs(data, ends, span)
+            anchors.append(r.anchor.view(np.int64))
+            digests.append(r.digest)
+        return {"anchor": np.concatenate(anchors), "digest": np.concatenate(digests)}
 
     anchors = map_texts(docs, count, "anchor long, digest int").groupBy("anchor").agg(
         F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("runs"))
