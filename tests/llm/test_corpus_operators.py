@@ -229,3 +229,14 @@ def test_benchmark_items_are_found_exact_and_paraphrased(spark, odd, nothing):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 2), (2, 3)}
     assert decontaminate.contaminated(nothing, benchmark).count() == 0
     assert decontaminate.contaminated(odd, benchmark.where("false")).count() == 0
+
+
+def test_copies_are_found_for_a_benchmark_of_many_items(spark):
+    r = random.Random(7)
+    vocabulary = [f"{word(r)}{k}" for k in range(3000)]
+    text = lambda n: " ".join(r.choices(vocabulary, k=n))
+    items = [(k, text(40)) for k in range(500)]
+    docs = [(k, f"{text(50)} {item} {text(50)}") for k, item in items] + [(k, text(900)) for k in range(500, 1500)]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string").repartition(8),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
