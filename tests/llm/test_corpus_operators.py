@@ -240,3 +240,14 @@ def test_copies_are_found_for_a_benchmark_of_many_items(spark):
     found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string").repartition(8),
                                        spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
+
+
+def test_copies_of_long_items_are_found(spark):
+    r = random.Random(8)
+    text = lambda n: " ".join(f"{word(r)}{r.randrange(1000)}" for _ in range(n))
+    items = [(k, text(600)) for k in range(5)]
+    docs = [(k, f"{text(70)} {item} {text(90)}") for k, item in items] + [(9, text(800))]
+    docs.append((10, items[0][1][:600]))  # a part of an item is no copy of it
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
