@@ -251,3 +251,10 @@ def test_copies_of_long_items_are_found(spark):
     found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
+
+
+def test_the_end_of_a_long_sampled_text_shapes_the_latent_space(spark):
+    docs = spark.createDataFrame([("so " * decontaminate.CHUNK + "late words",)], "text string")
+    terms = {b"late": 0, b"words": 1}
+    made = decontaminate.times_gram(docs, terms, np.ones(3, np.float32), np.eye(2, dtype=np.float32))
+    assert (made > 0).all()
