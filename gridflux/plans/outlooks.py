@@ -33,17 +33,23 @@ RATIO_SEASON = 24
 
 
 def trend_of(series: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Classical trend where the series is long enough, else the multi-scale one."""
+    """Classical parts where the series is long enough, else the multi-scale ones.
+
+    ``period`` is the number of rows after which the seasonal part repeats.
+    """
     classical = decompose.decompose_classical(series, keys, value) \
         .select(*keys, "ts", F.col("trend").alias("_ct"), F.col("seasonal").alias("_cs"),
                 F.col("residual").alias("_cr"))
+    n = F.count(F.lit(1)).over(whole(keys))
     multi = decompose.decompose_multiscale(series, keys, value)
     both = multi.join(classical, [*keys, "ts"], "left")
     has = F.max(F.col("_ct").isNotNull().cast("int")).over(whole(keys)) == 1
     return both.select(*keys, "ts",
                        F.when(has, F.col("_ct")).otherwise(F.col("trend")).alias("trend"),
                        F.when(has, F.col("_cs")).otherwise(F.col("seasonal")).alias("seasonal"),
-                       F.when(has, F.col("_cr")).otherwise(F.col("residual")).alias("residual"))
+                       F.when(has, F.col("_cr")).otherwise(F.col("residual")).alias("residual"),
+                       F.when(has, decompose.classical_period(n))
+                       .otherwise(F.when(n >= 672, 168).otherwise(24)).alias("period"))
 
 
 def damped_trend_forecast(spark: SparkSession, base: str, steps: int = 48) -> DataFrame:
@@ -146,18 +152,16 @@ def decomposed_forecast(series: DataFrame, steps: int) -> DataFrame:
     forecast has none and is held within two standard deviations of its own mean.
     """
     keys = ["region", "sector"]
-    parts = trend_of(series, keys, "mmcf")
-    n = F.count(F.lit(1)).over(whole(keys))
-    # The parts feed the trend, both seasonal periods and the statistics, so
+    # The parts feed the trend, all seasonal periods and the statistics, so
     # they are written once instead of being recomputed for each.
-    parts = parts.withColumn("_P", F.when(n >= 672, F.lit(168)).otherwise(F.lit(24))).checkpoint()
+    parts = trend_of(series, keys, "mmcf").checkpoint()
     trend_fc = models.damped_trend(parts.select(*keys, "ts", "trend"), keys, steps)
     seasonal_fc = None
-    for period in (24, 168):
-        part = parts.filter(F.col("_P") == period).select(*keys, "ts", "seasonal")
+    for period, _ in decompose.CLASSICAL_PERIODS:
+        part = parts.filter(F.col("period") == period).select(*keys, "ts", "seasonal")
         fc = forecast.seasonal_naive(part, keys, "seasonal", period, steps)
         seasonal_fc = fc if seasonal_fc is None else seasonal_fc.unionByName(fc)
-    recent = F.row_number().over(ordered(keys, "ts", descending=True)) <= F.col("_P")
+    recent = F.row_number().over(ordered(keys, "ts", descending=True)) <= F.col("period")
     stats = parts.withColumn("_recent", recent).groupBy(*keys).agg(
         F.stddev_pop(F.when(F.col("_recent"), F.col("seasonal"))).alias("_sr"),
         F.stddev_pop("seasonal").alias("_sa"), F.avg("residual").alias("_rm"))

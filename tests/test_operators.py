@@ -276,6 +276,14 @@ def test_damped_trend_recovers_line(spark):
     assert close(column(out, "forecast", "h"), [205.0, 207.0, 209.0], 1e-6)
 
 
+def test_decomposed_forecast_keeps_the_yearly_season(spark):
+    values = [100 + 50 * math.cos(2 * math.pi * i / 8760) for i in range(2 * 8760)]
+    df = series(spark, values, name="mmcf").select(
+        F.col("k").alias("region"), F.lit("commercial").alias("sector"), "ts", "mmcf")
+    out = column(outlooks.decomposed_forecast(df, steps=4380), "forecast", "h")
+    assert out[0] > 140 and out[-1] < 60  # from the peak to the trough, half a year later
+
+
 def test_huber_line_resists_outliers(spark):
     rows = [("a", float(i), 1.0 + 0.5 * i + (500.0 if i % 10 == 0 else 0.0)) for i in range(100)]
     df = spark.createDataFrame(rows, "k string, x double, y double")
