@@ -60,7 +60,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class Runs:
     """The runs of a piece of joined texts: strings ``first`` to ``first + n - 1`` of each run
     have the smallest hash, ``anchor``, at the same place, so no run repeats itself;
-    ``digest`` stands for all bytes the run covers."""
+    ``digest``, of 64 bits, stands for all bytes the run covers."""
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, span: int):
         """``ends`` gives, for each byte, the end of its text."""
@@ -85,16 +85,12 @@ class Runs:
         stops = np.flatnonzero(inside & ~np.append(inside[1:] & ~new[1:], False)) + 1
         self.n = stops - self.first
         self.anchor = hashes[where[self.first]]
-        self.digest = self.short_digest(self.first, self.n + span - 1)
+        self.digest = mixed(self.digests(self.first, self.n + span - 1))
 
     def digests(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Hashes of the strings of ``length`` bytes from ``first``."""
         return (self.sums[first + length] - self.sums[first]) * INVERSES[first]
 
-    def short_digest(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-        """32 bits that tell apart strings with the same 64-bit anchor."""
-        return (mixed(self.digests(first, length)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-
 
 def pieces(ids: list[int], batch: list[str], span: int) -> Iterator[tuple]:
     """Texts joined to pieces of about TOGETHER bytes: (bytes, text of each byte, position of
@@ -132,14 +128,14 @@ def anchor_needs(docs: DataFrame, span: int) -> np.ndarray:
     """
 
     def count(ids: list[int], batch: list[str]) -> dict[str, list]:
-        anchors, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        anchors, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for data, _, _, ends, _, _ in pieces(ids, batch, span):
             r = Runs(data, ends, span)
             anchors.append(r.anchor.view(np.int64))
-            digests.append(r.digest)
+            digests.append(r.digest.view(np.int64))
         return {"anchor": np.concatenate(anchors), "digest": np.concatenate(digests)}
 
-    anchors = map_texts(docs, count, "anchor long, digest int").groupBy("anchor").agg(
+    anchors = map_texts(docs, count, "anchor long, digest long").groupBy("anchor").agg(
         F.min("digest").alias("low"), F.max("digest").alias("high"), F.count(F.lit(1)).alias("runs"))
     slot = F.col("anchor").bitwiseAND((1 << SLOT_BITS) - 1)
     needs = F.when(F.col("low") == F.col("high"), IDENTICAL).otherwise(DIFFERING)
@@ -244,7 +240,7 @@ def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
             needs = table[0][(r.anchor & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)]
             used = np.flatnonzero(needs)
             at, n, whole = r.first[used], r.n[used], data.tobytes()
-            columns = (r.anchor[used].view(np.int64), r.digest[used], owners[text[at]],
+            columns = (r.anchor[used].view(np.int64), r.digest[used].view(np.int64), owners[text[at]],
                        at - begins[text[at]] + position[text[at]], n)
             runs = [None] * len(used)
             keys = columns[0] ^ columns[1]
@@ -259,7 +255,7 @@ def repeated_strings(docs: DataFrame, span: int) -> DataFrame:
         return {k: [x for part in v for x in part] if k == "run" else
                 np.concatenate(v) if v else [] for k, v in made.items()}
 
-    found = stored(map_texts(docs, select, "anchor long, digest int, doc_id long, first long, n int, "
+    found = stored(map_texts(docs, select, "anchor long, digest long, doc_id long, first long, n int, "
                                            "run binary"), "runs")
     place = F.struct("doc_id", "first")
     earliest = stored(found.groupBy("anchor", "digest").agg(

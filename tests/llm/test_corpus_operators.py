@@ -258,3 +258,13 @@ def test_the_end_of_a_long_sampled_text_shapes_the_latent_space(spark):
     terms = {b"late": 0, b"words": 1}
     made = decontaminate.times_gram(docs, terms, np.ones(3, np.float32), np.eye(2, dtype=np.float32))
     assert (made > 0).all()
+
+
+def test_runs_that_share_an_anchor_and_half_a_digest_stay(spark):
+    # Made up: the digests of the two texts around the same anchor agree in their upper 32 bits.
+    rows = [(k, f"{n:068d}mwagmtaefjluuhzlwqviyvrfachdjxsr{'-' * 60}") for k, n in enumerate((102087, 151758))]
+    data = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    runs = repeated_spans.Runs(data, np.repeat([160, 320], 160), 100)
+    assert runs.anchor[0] == runs.anchor[1] and len(set((runs.digest >> np.uint64(32)).tolist())) == 1
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.n_removed for r in found.collect()] == [0, 0]
