@@ -46,6 +46,16 @@ def backfill_gated(df: DataFrame, keys: Sequence[str], value: str, cutoff: str,
         .otherwise(F.col(value)))
 
 
+def backfill_columns_gated(df: DataFrame, keys: Sequence[str], cols: Sequence[str], cutoff: str,
+                           ts: str = "ts") -> DataFrame:
+    """``backfill_gated`` for several columns of a wide table, each by its own gate, in one pass."""
+    early = F.col(ts) < F.lit(cutoff).cast("timestamp_ntz")
+    def filled(c: str) -> Column:
+        gate = F.bool_or(F.col(c).isNull() & early).over(whole(keys))
+        return F.when(gate, backward_filled(c, keys, ts)).otherwise(F.col(c)).alias(c)
+    return df.select(*[filled(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def extend_to_peer(df: DataFrame, keys: Sequence[str], col: str, peer: str,
                    ts: str = "ts") -> DataFrame:
     """Repeat ``col``'s final value up to ``peer``'s last non-null row.

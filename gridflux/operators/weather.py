@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflux.functions.numeric import (cooling_degrees, fahrenheit_to_celsius,
                                         heating_degrees, round_half_even)
-from gridflux.operators.common import bounded_broadcast
+from gridflux.operators.common import bounded_broadcast, ordered, running
 
 
 def daily_degree_days(weather: DataFrame, base_c: float = 18.0) -> DataFrame:
@@ -90,6 +90,27 @@ def station_spread(weather: DataFrame, stations: DataFrame) -> DataFrame:
         F.count(t).alias("stations"))
 
 
+def latest_regional_mean(weather: DataFrame, stations: DataFrame, value: str = "temperature_2m"
+                         ) -> DataFrame:
+    """Mean over a region's stations of each one's latest non-null value, per (region, ts).
+
+    A station that is silent at an hour still counts with what it last reported.  Each new
+    reading changes the region's total by its difference from the station's previous one, so
+    the changes of an hour are summed first and a running total replaces a fill of every
+    station at every hour.  Decimals keep that total exact.
+    """
+    own = F.col(value).cast("decimal(20,10)")
+    before = F.last(own, ignorenulls=True).over(
+        ordered(["station_code"]).rowsBetween(Window.unboundedPreceding, -1))
+    steps = (weather.join(stations.select("station_code", "region"), "station_code")
+             .withColumn("_before", before)
+             .groupBy("region", "ts").agg(
+                 F.sum(own - F.coalesce("_before", F.lit(0))).alias("_change"),
+                 F.count_if(own.isNotNull() & F.col("_before").isNull()).alias("_new")))
+    total, known = (F.sum(c).over(running(["region"])) for c in ("_change", "_new"))
+    return steps.select("region", "ts", F.when(known > 0, total.cast("double") / known).alias(value))
+
+
 def analog_extend(weather: DataFrame, month_map: DataFrame, value: str = "temperature_2m",
                   digits: int = 2) -> DataFrame:
     """Replay mapped historical months as future months, hour by hour.
