@@ -1,9 +1,8 @@
 """Fitted forecasts: robust trend lines, degree-day regressions, pooled MLlib models.
 
 Per-series fits are expressed as grouped moment aggregates, so every series
-is fitted in the same job and nothing is collected to the driver.  Models
-that need a learner (random forest, ratio regression) are pooled MLlib fits
-over all series, with the series' own statistics as scale.
+is fitted in the same job and nothing is collected to the driver.  The random
+forest is a pooled MLlib fit over all series, with the series' own statistics as scale.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,58 +163,3 @@ def fit_residual_forest(train: DataFrame, label: str, trees: int = 150, depth: i
                                    featureSubsetStrategy="all", predictionCol="_correction",
                                    cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, forest]).fit(train)
-
-
-def fit_window_regression(windows: DataFrame, reg: float = 1e-3) -> PipelineModel:
-    """Direct multi-horizon linear model: target at step h from the history
-    window, the scaled covariates and h itself (all pooled over series)."""
-    assembler = VectorAssembler(inputCols=["history_vec", "covariates", "h_feature"],
-                                outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=reg,
-                             elasticNetParam=0.0, predictionCol="_pred")
-    return Pipeline(stages=[assembler, model]).fit(windows)
-
-
-def window_features(df: DataFrame, keys: Sequence[str], value: str, covariates: Sequence[str],
-                    inputs: int, ts: str = "ts") -> DataFrame:
-    """For every row, the window of the last ``inputs`` values ending there (as a
-    vector), the covariates at that row and whether the window is a run of
-    consecutive hours.  Rows whose window is incomplete are dropped."""
-    k = list(keys)
-    w = ordered(k, ts)
-    s = df.select(*k, ts, value, *covariates).filter(F.col(value).isNotNull())
-    s = s.select(*k, ts, *covariates,
-                 F.collect_list(value).over(w.rowsBetween(-(inputs - 1), 0)).alias("_hist"),
-                 F.lag(ts, inputs - 1).over(w).alias("_first"))
-    ok = (F.size("_hist") == inputs) & \
-        (F.col("_first") == F.timestamp_add("HOUR", F.lit(-(inputs - 1)), F.col(ts)))
-    return (s.filter(ok)
-            .withColumn("history_vec", array_to_vector("_hist"))
-            .withColumn("covariates", array_to_vector(F.array(
-                *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in covariates]
-                or [F.lit(0.0)])))
-            .drop("_hist", "_first"))
-
-
-def ratio_training_rows(features: DataFrame, df: DataFrame, keys: Sequence[str], value: str,
-                        outputs: int, ts: str = "ts") -> DataFrame:
-    """Training rows: each window end joined to the actual value h + 1 hours later."""
-    k = list(keys)
-    steps = features.select("*", F.explode(F.sequence(F.lit(0), F.lit(outputs - 1))).alias("h"))
-    steps = steps.withColumn("_target_ts", F.timestamp_add("HOUR", F.col("h") + 1, ts))
-    actual = df.select(*k, F.col(ts).alias("_target_ts"), F.col(value).alias("y")) \
-        .filter(F.col("y").isNotNull())
-    return (steps.join(actual, [*k, "_target_ts"])
-            .withColumn("h_feature", array_to_vector(F.array(F.col("h").cast("double"))))
-            .drop("_target_ts"))
-
-
-def latest_windows(features: DataFrame, keys: Sequence[str], outputs: int,
-                   ts: str = "ts") -> DataFrame:
-    """The last complete window of each series with one row per step h."""
-    k = list(keys)
-    last = features.withColumn("_rn", F.row_number().over(ordered(k, ts, descending=True))) \
-        .filter(F.col("_rn") == 1).drop("_rn")
-    return (last.select("*", F.explode(F.sequence(F.lit(0), F.lit(outputs - 1))).alias("h"))
-            .withColumn("h_feature", array_to_vector(F.array(F.col("h").cast("double"))))
-            .withColumn("forecast_ts", F.timestamp_add("HOUR", F.col("h") + 1, ts)))

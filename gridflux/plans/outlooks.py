@@ -6,30 +6,19 @@ statistics are grouped aggregates, learners are pooled MLlib fits.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflux.functions.numeric import heating_degrees, mmcf_to_bcf
-from gridflux.operators import decompose, forecast, gaps, models, reshape, rollup
-from gridflux.operators import weather as wx
+from gridflux.operators import decompose, forecast, gaps, models, rollup
 from gridflux.operators.common import ordered, whole
-from gridflux.operators.ratios import self_scaled_ratio
-from gridflux.plans import demand, gas, grid, vintages
-from gridflux.plans import weather as wplan
+from gridflux.plans import demand, gas, vintages
 from gridflux.session import work_path
-from gridflux.sources import weather as wsrc
 from gridflux.sources.tables import read_table
 
 HDD_BASE = 65.0
 # Sector-specific scaling of the seasonal amplitude in the decomposed forecast.
 AMPLITUDE_FACTOR = {"commercial": 1.2, "industrial": 0.8}
-# Output block of the ratio model per ratio.
-RATIO_OUTPUTS = {"NG_RATIO": 12, "COAL_RATIO": 24}
-RATIO_INPUTS = 144
-# Period of the seasonal-naive baseline the ratio model corrects (hours).
-RATIO_SEASON = 24
 
 
 def trend_of(series: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -258,224 +247,3 @@ def sector_demand_outlook(spark: SparkSession, base: str, as_of: str = "2025-06-
     return (vintages.publish_outlook(spark, path, batch).drop("written_at")
             .filter((F.col("published") == published) & (F.col("forecast_model") == "hybrid")
                     & F.col("sector").isin(*gas.SECTORS)))
-
-
-def ratio_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Non-null hourly ratios of the forecast ratios, written once for reuse."""
-    return (grid.rated(spark, base).filter(F.col("ratio_name").isin(*RATIO_OUTPUTS)
-                                           & F.col("ratio").isNotNull())
-            .select("respondent", "ratio_name", "ts", "ratio").checkpoint())
-
-
-def ratio_series(rows: DataFrame, ratio_name: str) -> DataFrame:
-    return rows.filter(F.col("ratio_name") == ratio_name).select("respondent", "ts", "ratio")
-
-
-def scaled_covariates(spark: SparkSession, base: str, until: str | None = None) -> DataFrame:
-    """Load and interchange z-scored per respondent (population statistics).
-
-    With ``until``, the statistics come only from hours before it, so a
-    held-out period does not inform the scaling of the hours before it.
-    """
-    wide = demand.demand_wide(spark, base).select("respondent", "ts", "d_mw", "ti_mw")
-    out = wide
-    seen = F.lit(True) if until is None else F.col("ts") < F.lit(until).cast("timestamp_ntz")
-    for c in ("d_mw", "ti_mw"):
-        x = F.when(seen, F.col(c))
-        mean = F.avg(x).over(whole(["respondent"]))
-        std = F.stddev_pop(x).over(whole(["respondent"]))
-        scale = F.when(std.isNull() | (std == 0), F.lit(1.0)).otherwise(std)
-        out = out.withColumn(f"{c}_z", (F.col(c) - mean) / scale)
-    return out.select("respondent", "ts", "d_mw_z", "ti_mw_z")
-
-
-def seasonal_naive_in_window() -> Column:
-    """The window value one day before the target of step ``h``: the window
-    ends at the origin, so target - 24 h sits at 1-based position
-    inputs - 23 + h of ``history_vec``."""
-    return F.element_at(vector_to_array("history_vec"),
-                        F.col("h").cast("int") + (RATIO_INPUTS - RATIO_SEASON + 1))
-
-
-def forecast_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
-                   model_path: str | None = None, retrain: bool = False) -> DataFrame:
-    """Forecast a ratio ``outputs`` hours ahead from its last 144 hours and the
-    scaled covariates at the forecast origin, clipped to [0, 1].
-
-    The model learns the correction to the seasonal-naive value (the same hour
-    one day before the target, which lies inside the window for blocks of up
-    to a day), so its regularisation pulls toward that baseline rather than
-    toward zero.  A model saved at ``model_path`` is reused unless ``retrain``.
-    """
-    if outputs > RATIO_SEASON:
-        raise ValueError(f"output blocks longer than {RATIO_SEASON} hours are not supported")
-    keys = ["respondent"]
-    rows = series.join(covariates, [*keys, "ts"], "left")
-    feats = models.window_features(rows, keys, "ratio", ["d_mw_z", "ti_mw_z"],
-                                   RATIO_INPUTS).checkpoint()
-    model = None
-    if model_path and not retrain:
-        try:
-            model = PipelineModel.load(model_path)
-        except Exception:
-            model = None
-    latest = models.latest_windows(feats, keys, outputs)
-    empty = series.sparkSession.createDataFrame(
-        [], "respondent string, h int, ts timestamp_ntz, ratio double")
-    if model is None:
-        train = models.ratio_training_rows(feats, series, keys, "ratio", outputs)
-        if train.isEmpty():
-            # No series has a complete window followed by its outputs.
-            return empty
-        model = models.fit_window_regression(
-            train.withColumn("y", F.col("y") - seasonal_naive_in_window()))
-        if model_path:
-            model.write().overwrite().save(model_path)
-    if latest.isEmpty():
-        return empty
-    scored = model.transform(latest)
-    value = F.col("_pred") + seasonal_naive_in_window()
-    return scored.select(*keys, F.col("h").cast("int").alias("h"),
-                         F.col("forecast_ts").alias("ts"),
-                         F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)).alias("ratio"))
-
-
-def backtest_ratio(series: DataFrame, covariates: DataFrame, outputs: int,
-                   holdout_start: str) -> DataFrame:
-    """Held-out accuracy of the ratio model for one ratio.
-
-    The model is fitted on the hours before ``holdout_start`` and forecasts
-    its output block from each series' last complete window before it.  The
-    forecast hours that have an actual are scored with the mean absolute
-    error, next to the seasonal-naive forecast (the same hour one day
-    earlier, known at the forecast origin).  ``series`` holds (respondent,
-    ts, ratio); one row per respondent with a scored hour.
-    """
-    cut = F.lit(holdout_start).cast("timestamp_ntz")
-    train = series.filter(F.col("ts") < cut)
-    pred = forecast_ratio(train, covariates, outputs)
-    actual = series.select("respondent", "ts", F.col("ratio").alias("_actual"))
-    naive = train.select("respondent", F.timestamp_add("HOUR", F.lit(24), "ts").alias("ts"),
-                         F.col("ratio").alias("_naive"))
-    scored = (pred.join(actual, ["respondent", "ts"])
-              .join(naive, ["respondent", "ts"], "left"))
-    out = scored.groupBy("respondent").agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.avg(F.abs(F.col("ratio") - F.col("_actual"))).alias("mae_model"),
-        F.avg(F.abs(F.col("_naive") - F.col("_actual"))).alias("mae_naive"))
-    skill = F.when(F.col("mae_naive") > 0, 1 - F.col("mae_model") / F.col("mae_naive"))
-    return out.select("respondent", "hours", "mae_model", "mae_naive", skill.alias("skill"))
-
-
-def ratio_forecast_backtest(spark: SparkSession, base: str,
-                            holdout_start: str = "2025-06-28 00:00:00") -> DataFrame:
-    """Held-out mean absolute error of the gas and coal ratio forecasts per
-    respondent, against the seasonal-naive forecast (see ``backtest_ratio``)."""
-    cov = scaled_covariates(spark, base, until=holdout_start).checkpoint()
-    rows = ratio_rows(spark, base)
-    out = None
-    for name, outputs in RATIO_OUTPUTS.items():
-        part = backtest_ratio(ratio_series(rows, name), cov, outputs, holdout_start).select(
-            "respondent", F.lit(name).alias("ratio_name"), "hours", "mae_model", "mae_naive",
-            "skill")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def forecast_generation_ratio(spark: SparkSession, base: str) -> DataFrame:
-    """12-hour gas-generation ratio forecast per respondent."""
-    return forecast_ratio(ratio_series(ratio_rows(spark, base), "NG_RATIO"),
-                          scaled_covariates(spark, base), RATIO_OUTPUTS["NG_RATIO"])
-
-
-def ratio_outlook(spark: SparkSession, base: str) -> DataFrame:
-    """Gas and coal ratio forecasts, boundary-smoothed and laid over the actuals."""
-    cov = scaled_covariates(spark, base).checkpoint()
-    rows = ratio_rows(spark, base)
-    parts = []
-    for name, outputs in RATIO_OUTPUTS.items():
-        actual = ratio_series(rows, name)
-        pred = forecast_ratio(actual, cov, outputs)
-        stats = forecast.tail_stats(actual, ["respondent"], "ratio")
-        smooth = forecast.smooth_boundary(pred.withColumnRenamed("ratio", "p"), stats,
-                                          ["respondent"], "p")
-        parts.append(actual.select("respondent", F.lit(name).alias("ratio_name"), "ts",
-                                   "ratio", F.lit("actual").alias("tag")))
-        parts.append(smooth.select("respondent", F.lit(name).alias("ratio_name"), "ts",
-                                   F.col("p").alias("ratio"), F.lit("forecast").alias("tag")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# Range of the hourly feature table, both ends included.
-FEATURE_START = "2019-01-01 00:00:00"
-FEATURE_END = "2027-12-31 23:00:00"
-OTHER_TRUSTED_UNTIL = "2025-06-27 23:00:00"
-BACKFILL_CUTOFF = "2025-01-01 00:00:00"
-
-
-def regional_weather(spark: SparkSession, base: str) -> DataFrame:
-    """Spliced station temperatures extended with analog months, forward filled,
-    trimmed to the feature range, averaged per region and hour."""
-    spliced = wsrc.splice_forecast_weather(read_table(spark, base, "weather_blocks"))
-    # Read by the analog replay and by the final fill: expanded once.
-    hist = spliced.select("station_code", "ts", "temperature_2m").checkpoint()
-    analog = gaps.forward_fill(hist, ["station_code"], ["temperature_2m"])
-    extended = hist.unionByName(
-        wx.analog_extend(analog, read_table(spark, base, "analog_months"))
-        .select("station_code", "ts", "temperature_2m"))
-    filled = gaps.forward_fill(extended, ["station_code"], ["temperature_2m"])
-    lo, hi = F.lit(FEATURE_START).cast("timestamp_ntz"), F.lit(FEATURE_END).cast("timestamp_ntz")
-    trimmed = filled.filter(F.col("ts").between(lo, hi))
-    return trimmed.join(wplan.stations(spark, base).select("station_code", "region"),
-                        "station_code").groupBy("region", "ts").agg(
-        F.avg("temperature_2m").alias("temperature_f"))
-
-
-def regional_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly features per respondent from the raw feeds: weather, load,
-    interchange, folded and filled fuel output, capacity ratios and masks.
-
-    The parsed fuel mix and demand rows feed several branches, so each is
-    loaded from the landed records once and written (checkpointed) for reuse.
-    """
-    fm = grid.fuel_mix(spark, base).checkpoint()
-    zero_rules = grid.metric_rules(spark, base, "zero_before")
-    zeroed = gaps.zero_fill_before(fm, zero_rules, ["respondent"], "fuel_type", "mw")
-    rest = fm.join(zero_rules.select("region", F.col("source_name").alias("fuel_type")).distinct(),
-                   ["region", "fuel_type"], "left_anti").select("respondent", "fuel_type", "ts", "mw")
-    regions = fm.groupBy("respondent").agg(F.max("region").alias("region"))
-    fuel = zeroed.unionByName(rest).join(regions, "respondent")
-    folded = reshape.fold_categories(fuel, grid.metric_rules(spark, base, "fold_mw"),
-                                     ["respondent", "region", "ts"], "fuel_type", "mw")
-    folded = gaps.backfill_gated(folded, ["respondent", "fuel_type"], "mw", BACKFILL_CUTOFF)
-    ratios = grid.rated(spark, base, fm).select("respondent", "ts", F.lower("ratio_name").alias("_f"),
-                                            F.col("ratio").alias("_v"))
-    gd = demand.grid_demand(spark, base).filter(F.col("type").isin("D", "TI")).checkpoint()
-    demand_long = gd.select("respondent", "ts",
-                            F.when(F.col("type") == "D", "load_mw").otherwise("interchange_mw")
-                            .alias("_f"), F.col("mw").alias("_v"))
-    ti_ratio = self_scaled_ratio(gd.filter(F.col("type") == "TI"), ["respondent"], "mw",
-                                 "_v").select("respondent", "ts",
-                                              F.lit("interchange_ratio").alias("_f"), "_v")
-    long = (folded.select("respondent", "ts", F.concat(F.lower("fuel_type"), F.lit("_mw"))
-                          .alias("_f"), F.col("mw").alias("_v"))
-            .unionByName(ratios).unionByName(demand_long).unionByName(ti_ratio))
-    lo, hi = F.lit(FEATURE_START).cast("timestamp_ntz"), F.lit(FEATURE_END).cast("timestamp_ntz")
-    long = long.filter(F.col("ts").between(lo, hi))
-    names = (["load_mw", "interchange_mw", "interchange_ratio"]
-             + [f"{c.lower()}_mw" for c in grid.FUEL_COLUMNS]
-             + [n.lower() for n in ("NG_RATIO", "COAL_RATIO", "NUCLEAR_RATIO", "HYDRO_RATIO",
-                                    "OTH_RATIO", "SOLAR_RATIO", "WIND_RATIO", "BATTERIES_RATIO",
-                                    "PS_RATIO")])
-    wide = reshape.pivot_metrics(long, ["respondent", "ts"], "_f", "_v", {n: n for n in names})
-    wide = gaps.extend_to_peer(wide, ["respondent"], "bat_mw", "ng_mw")
-    keep = F.col("ts") <= F.lit(OTHER_TRUSTED_UNTIL).cast("timestamp_ntz")
-    wide = (wide.withColumn("oth_mw", F.when(keep, F.col("oth_mw")))
-            .withColumn("oth_ratio", F.when(keep, F.col("oth_ratio"))))
-    temps = regional_weather(spark, base)
-    return (wide.join(regions, "respondent")
-            .join(temps, ["region", "ts"], "left")
-            .select("respondent", "region", "ts", "temperature_f", *names))

@@ -334,26 +334,3 @@ def test_residential_forecast_learns_planted_signal(spark):
     err = scored.agg(F.avg(F.abs(F.col("forecast") - F.col("mmcf")))).first()[0]
     base_err = scored.agg(F.avg(F.abs(F.col("baseline") - F.col("mmcf")))).first()[0]
     assert err < base_err and err < 0.5
-
-
-def test_ratio_backtest_on_a_daily_pattern(spark):
-    # Made-up ratios: a daily wave plus a slow drift and small deterministic wiggles.
-    rows, cov = [], []
-    for key, phase in (("A", 0.0), ("B", 1.3)):
-        for i, t in enumerate(hours(24 * 30)):
-            wave = 0.5 + 0.3 * math.sin(2 * math.pi * i / 24 + phase)
-            rows.append((key, t, wave + 0.0005 * (i / 24) + 0.01 * math.sin(i * 1.7)))
-            cov.append((key, t, 0.0, 0.0))
-    series = spark.createDataFrame(rows, "respondent string, ts timestamp_ntz, ratio double")
-    covariates = spark.createDataFrame(
-        cov, "respondent string, ts timestamp_ntz, d_mw_z double, ti_mw_z double")
-    holdout = T0 + timedelta(days=28)
-    out = {r.respondent: r for r in outlooks.backtest_ratio(
-        series, covariates, 12, holdout.strftime("%Y-%m-%d %H:%M:%S")).collect()}
-    assert set(out) == {"A", "B"}
-    for r in out.values():
-        assert r.hours == 12
-        assert r.mae_model < 0.03
-        assert r.mae_model <= r.mae_naive + 0.005
-    with pytest.raises(ValueError):
-        outlooks.forecast_ratio(series, covariates, 48)
