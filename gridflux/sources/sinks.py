@@ -1,23 +1,19 @@
 """Writing tables: partitioned stage outputs, CSV exports, upserts and vintages.
 
-Plain Parquet tables cannot be merged in place and a path cannot be
-overwritten while it is being read.  Every in-place change therefore reads
-only the touched partitions, stages the merged result in a fresh folder next
-to the table, and then swaps those partitions in with dynamic partition
-overwrite.  Files outside the touched partitions are never rewritten, and
-the only folders removed are the staging folders created here.
+Tables that change in place are kept as snapshots (see ``sources.snapshots``): a change
+writes the partitions it touches once and takes place in a single step, so a job that stops
+anywhere can simply run again.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gridflux.operators.common import bounded_broadcast
+from gridflux.sources import snapshots
 from gridflux.sources.feeds import pick_per_key
 
 
@@ -53,24 +49,33 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The changing table at ``path``: its newest snapshot, else plain Parquet, else None."""
+    table = snapshots.read(spark, path)
+    return read_or_none(spark, path) if table is None else table
 
 
-def _stage_and_swap(spark: SparkSession, merged: DataFrame, path: str,
-                    partition_by: Sequence[str], dynamic: bool = True) -> None:
-    """Materialise ``merged`` in a fresh staging folder, then overwrite the
-    table from it: only the staged partitions with ``dynamic``, else all."""
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    write_table(merged, staging, partition_by)
-    staged = read_back(spark, staging, merged)
-    w = staged.hint("rebalance", *partition_by).write.mode("overwrite")
-    w = w.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    w.partitionBy(*partition_by).parquet(path)
-    _delete_own_folder(spark, staging)
+def _change(spark: SparkSession, path: str, current: DataFrame | None, touched: DataFrame,
+            merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str]) -> DataFrame:
+    """Replace the partitions of ``touched`` by ``merge(their present rows)`` in one step.
+
+    A table that was written as plain Parquet is taken over whole by its first change.
+    """
+    whole = not snapshots.newest(spark, path)[0]
+    if current is None:
+        rows = merge(touched.limit(0))
+    elif whole:
+        rows = merge(current)
+    else:
+        # Plain equality lets Spark skip the folders of other partitions.  It never matches a
+        # null, so rows without a partition value are always merged along.
+        known = current.dropna(subset=[*partition_by])
+        rows = merge(known.join(touched.select(*partition_by).distinct(), [*partition_by], "left_semi")
+                     .select(*current.columns)
+                     .unionByName(current.where(" OR ".join(f"{c} IS NULL" for c in partition_by))))
+    snapshots.replace_partitions(rows, path, partition_by, whole)
+    table = snapshots.read(spark, path)
+    return spark.createDataFrame([], rows.schema) if table is None else table.select(*rows.columns)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -83,21 +88,19 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     of that name marks rows last written by an update.  Rerunning the same
     update leaves the table unchanged.  Returns the table as read back.
     """
-    current = read_or_none(spark, path)
     upd = updates.withColumn(flag, F.lit(True)) if flag else updates
-    if current is None:
-        write_table(upd, path, partition_by)
-        return read_back(spark, path, upd)
-    touched = bounded_broadcast(upd.select(*partition_by).distinct())
-    old = current.join(touched, list(partition_by), "left_semi")
-    cols = current.columns
-    u = upd.select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias("_hit"))
-    cond = [old[k].eqNullSafe(u[f"_u_{k}"]) for k in keys]
-    joined = old.join(u, cond, "full")
-    merged = joined.select(*[F.when(F.col("_hit"), F.col(f"_u_{c}"))
-                             .otherwise(old[c]).alias(c) for c in cols])
-    _stage_and_swap(spark, merged, path, partition_by)
-    return read_back(spark, path, current)
+    current = stored_table(spark, path)
+    cols = upd.columns if current is None else current.columns
+
+    def merge(old: DataFrame) -> DataFrame:
+        if current is None:
+            return upd
+        u = upd.select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias("_hit"))
+        cond = [old[k].eqNullSafe(u[f"_u_{k}"]) for k in keys]
+        return old.join(u, cond, "full").select(*[
+            F.when(F.col("_hit"), F.col(f"_u_{c}")).otherwise(old[c]).alias(c) for c in cols])
+
+    return _change(spark, path, current, upd, merge, partition_by)
 
 
 def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -107,27 +110,28 @@ def replace_keys(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     Used for vintages: a rerun of the same publication replaces its rows
     instead of duplicating them.  Returns the table as read back.
     """
-    current = read_or_none(spark, path)
-    if current is None:
-        write_table(batch, path, partition_by)
-        return read_back(spark, path, batch)
-    touched = bounded_broadcast(batch.select(*partition_by).distinct())
-    old = current.join(touched, list(partition_by), "left_semi")
-    kept = old.join(batch.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(batch.select(*current.columns))
-    _stage_and_swap(spark, merged, path, partition_by)
-    return read_back(spark, path, current)
+    current = stored_table(spark, path)
+
+    def merge(old: DataFrame) -> DataFrame:
+        kept = old.join(batch.select(*keys), list(keys), "left_anti")
+        return kept.select(*batch.columns).unionByName(batch)
+
+    return _change(spark, path, current, batch, merge, partition_by)
 
 
 def keep_latest_partitions(spark: SparkSession, path: str, column: str,
                            n: int) -> DataFrame:
-    """Keep the rows whose partition ``column`` is among its ``n`` newest
-    distinct values and rewrite the table without the superseded ones."""
-    table = spark.read.parquet(path)
-    newest = table.select(column).distinct().orderBy(F.col(column).desc()).limit(n)
-    kept = table.join(F.broadcast(newest), column, "left_semi")
-    _stage_and_swap(spark, kept, path, [column], dynamic=False)
-    return read_back(spark, path, table)
+    """Keep the partitions whose ``column`` is among its ``n`` newest distinct values.
+
+    The others leave the table with its next snapshot; no row is rewritten.
+    """
+    table = stored_table(spark, path)
+    if not snapshots.newest(spark, path)[0]:  # plain Parquet until now
+        snapshots.replace_partitions(table, path, [column], whole=True)
+    newest = table.select(column, snapshots.partition_name([column]).alias("_part")).distinct() \
+        .orderBy(F.col(column).desc()).limit(n)
+    snapshots.keep_partitions(spark, path, [r._part for r in newest.collect()])
+    return snapshots.read(spark, path).select(*table.columns)
 
 
 def export_csv(df: DataFrame, path: str, file_key: str, order: Sequence[str]) -> None:
@@ -151,12 +155,10 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     batch changes nothing, so a restarted stream can re-apply its last batch.
     """
     values = [c for c in batch.columns if c not in keys]
-    current = read_or_none(spark, path)
-    if current is None:
-        write_table(pick_per_key(batch, keys, order, values, newest)
-                    .select(*batch.columns), path, partition_by)
-        return
-    touched = bounded_broadcast(batch.select(*partition_by).distinct())
-    old = current.join(touched, list(partition_by), "left_semi").select(*batch.columns)
-    merged = pick_per_key(old.unionByName(batch), keys, order, values, newest)
-    _stage_and_swap(spark, merged.select(*batch.columns), path, partition_by)
+    current = stored_table(spark, path)
+
+    def merge(old: DataFrame) -> DataFrame:
+        rows = old.select(*batch.columns).unionByName(batch)
+        return pick_per_key(rows, keys, order, values, newest).select(*batch.columns)
+
+    _change(spark, path, current, batch, merge, partition_by)

@@ -44,7 +44,7 @@ def settled_cutoff(as_of: date | str, zone: str, lag_days: int = 2, hour: int =
 def refresh_hourly(spark: SparkSession, landing: str, schema: str, table: str,
                    pending: str, checkpoint: str, cutoff: datetime,
                    parse: Callable[[DataFrame], DataFrame], keys: Sequence[str],
-                   newest: bool, files_per_batch: int = 1) -> DataFrame:
+                   newest: bool, files_per_batch: int = 100) -> DataFrame:
     """Apply every landed file not yet seen by ``checkpoint`` to ``table``.
 
     ``parse`` turns raw records into typed rows with ``ts``, ``landed_at`` and
@@ -80,7 +80,7 @@ def refresh_hourly(spark: SparkSession, landing: str, schema: str, table: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = sinks.read_or_none(spark, table)
+    stored = sinks.stored_table(spark, table)
     if stored is None:
         return parse(spark.createDataFrame([], schema))
     return stored.drop("ts_month")

@@ -7,10 +7,11 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridflux.plans import vintages
-from gridflux.sources import feeds, sinks
+from gridflux.plans import burn, vintages
+from gridflux.sources import feeds, sinks, snapshots
 from gridflux.streaming import refresh
 from tests.compare import assert_same_rows
 
@@ -73,3 +74,43 @@ def test_stream_refresh_restarts_without_loss(spark, data_root):
             .select("respondent", "fuel_type", "ts", "mw", "landed_at").toPandas())
     got = out.select("respondent", "fuel_type", "ts", "mw", "landed_at").toPandas()
     assert_same_rows(got, want)
+
+
+def test_a_change_that_stops_before_its_snapshot_never_happened(spark, monkeypatch):
+    path = fresh("table")
+    rows = spark.createDataFrame([("a", 1, "p"), ("b", 2, "q"), ("c", 3, None)], "k string, v int, part string")
+    sinks.replace_keys(spark, path, rows, ["k"], ["part"])
+    reader = sinks.stored_table(spark, path)
+    update = spark.createDataFrame([("a", 9, "p"), ("d", 4, None), ("e", 5, "new")], "k string, v int, part string")
+
+    def stop(*args):
+        raise RuntimeError("stopped between write and switch")
+
+    with monkeypatch.context() as m:
+        m.setattr(snapshots, "publish", stop)
+        with pytest.raises(RuntimeError):
+            sinks.replace_keys(spark, path, update, ["k"], ["part"])
+    assert {r.k: r.v for r in sinks.stored_table(spark, path).collect()} == {"a": 1, "b": 2, "c": 3}
+    again = sinks.replace_keys(spark, path, update, ["k"], ["part"])
+    assert {r.k: r.v for r in again.collect()} == {"a": 9, "b": 2, "c": 3, "d": 4, "e": 5}
+    # Whoever opened the table before the change still reads what it held then.
+    assert {r.k: r.v for r in reader.collect()} == {"a": 1, "b": 2, "c": 3}
+
+
+def test_burn_vintages_keep_what_each_day_knew(spark):
+    """Made-up gas output: hour 5 is revised on the 27th, and a day arrives late."""
+    def record(n: int, period: str, value: str, landed: datetime) -> tuple:
+        return n, period, "R1", "ALDER", "NG", value, "megawatthours", landed
+
+    raw = spark.createDataFrame([
+        record(1, "2025-06-20T05", "100000", datetime(2025, 6, 21)),
+        record(2, "2025-06-20T05", "200000", datetime(2025, 6, 27, 23, 59)),
+        record(3, "2025-06-20T06", "50000", datetime(2025, 6, 21)),
+        record(4, "2025-06-26T00", "10000", datetime(2025, 6, 28))], refresh.FUEL_RECORD_SCHEMA)
+    path, days = fresh("burn"), [date(2025, 6, d) for d in (26, 27, 28)]
+    want = [(date(2025, 6, 20), days[0], 1080, None), (date(2025, 6, 20), days[1], 1800, 720),
+            (date(2025, 6, 20), days[2], 1800, 0), (date(2025, 6, 26), days[2], 72, None)]
+    assert sorted(map(tuple, burn.revision_history(spark, raw, path, days).collect()), key=lambda r: r[:2]) == want
+    burn.publish_as_known(spark, raw, path, days[0])  # a rerun changes nothing
+    assert sorted(map(tuple, burn.revisions(sinks.stored_table(spark, path)).collect()),
+                  key=lambda r: r[:2]) == want
