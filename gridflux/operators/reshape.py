@@ -28,6 +28,18 @@ def pivot_metrics(df: DataFrame, keys: Sequence[str], metric: str, value: str,
     return df.groupBy(*keys).agg(*extra, *aggs)
 
 
+def pivot_measures(df: DataFrame, keys: Sequence[str], entity: str, entities: Sequence[str],
+                   measures: Mapping[str, str]) -> DataFrame:
+    """Several measures of each entity side by side: columns ``{entity}_{suffix}``.
+
+    ``measures`` maps a value column to its suffix.  Every entity listed has its columns, null
+    where it has no row; entities outside the list are ignored.  Names are in lower case.
+    """
+    return df.groupBy(*keys).agg(*[
+        F.max(F.when(F.col(entity) == name, F.col(value))).alias(f"{name.lower()}_{suffix}")
+        for name in entities for value, suffix in measures.items()])
+
+
 def unpivot_prefixed(df: DataFrame, ts: str, pattern: str, names: Sequence[str],
                      value: str = "value") -> DataFrame:
     """Wide prefixed columns back to long rows, one per non-null cell.

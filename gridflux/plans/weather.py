@@ -15,9 +15,9 @@ from gridflux.sources import weather as wsrc
 from gridflux.sources.tables import read_table
 
 
-def station_weather(spark: SparkSession, base: str) -> DataFrame:
+def station_weather(spark: SparkSession, base: str, blocks: str = "weather_blocks") -> DataFrame:
     """Hourly station weather (see ``sources.weather.load_station_weather``)."""
-    return wsrc.load_station_weather(read_table(spark, base, "weather_blocks"))
+    return wsrc.load_station_weather(read_table(spark, base, blocks))
 
 
 def stations(spark: SparkSession, base: str) -> DataFrame:
@@ -90,13 +90,17 @@ def weighted_degree_day_index(spark: SparkSession, base: str) -> DataFrame:
     return wx.weighted_index(daily, stations(spark, base))
 
 
-def publish_degree_day_index(spark: SparkSession, base: str, as_of: str = "2025-06-30"
+def publish_degree_day_index(spark: SparkSession, base: str, as_of: str = "2025-06-30",
+                             blocks: str = "weather_blocks", station_table: str = "stations"
                              ) -> DataFrame:
-    """Publish observed, forecast and normal-day indices as the only current vintage."""
-    w = station_weather(spark, base)
+    """Publish observed, forecast and normal-day indices as the only current vintage.
+
+    ``blocks`` and ``station_table`` name the weather tables to use.
+    """
+    w = station_weather(spark, base, blocks)
     observed = wx.daily_degree_days(w).select("station_code", "day", "hdd", "cdd")
     normals = wx.extend_with_normals(wx.climate_normals(wx.daily_degree_days(w)), w, as_of)
-    index = wx.weighted_index(observed.unionByName(normals), stations(spark, base))
+    index = wx.weighted_index(observed.unionByName(normals), read_table(spark, base, station_table))
     batch = index.withColumn("published", F.lit(as_of).cast("date"))
     path = work_path(spark, "degree_day_index")
     sinks.replace_keys(spark, path, batch, ["region", "day", "published"], ["published"])

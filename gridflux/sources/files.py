@@ -37,6 +37,23 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return df
 
 
+def scan_by_header(spark: SparkSession, path: str, file_key: str, columns: Sequence[str],
+                   first: str = "date") -> DataFrame:
+    """Read header CSV files whose columns differ as one table, each by its own header.
+
+    The files lie in folders named ``file_key=value``; a header is a line that begins with the
+    name of the ``first`` column.  Returns the key as text, ``first`` as text, the ``header``
+    and ``columns`` as numbers, null where a field is empty or the file has no such column.
+    """
+    lines = spark.read.schema(f"line string, {file_key} string").text(path)
+    is_header = F.col("line").startswith(f"{first},")
+    headers = lines.where(is_header).select(file_key, F.col("line").alias("header")).distinct()
+    cells = F.map_from_arrays(F.split("header", ","), F.split("line", ",", -1))
+    return (lines.where(~is_header).join(headers, file_key).withColumn("_cells", cells).select(
+        file_key, F.try_element_at("_cells", F.lit(first)).alias(first), "header",
+        *[F.try_element_at("_cells", F.lit(c)).try_cast("double").alias(c) for c in columns]))
+
+
 def scan_family(spark: SparkSession, paths: str | Sequence[str],
                 patterns: Sequence[tuple[str, Sequence[str]]], ts: str = "ts",
                 fmt: str = "parquet") -> DataFrame:

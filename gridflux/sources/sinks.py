@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gridflux.functions.numeric import fixed_decimals
 from gridflux.sources import snapshots
 from gridflux.sources.feeds import pick_per_key
 
@@ -145,6 +146,25 @@ def export_csv(df: DataFrame, path: str, file_key: str, order: Sequence[str]) ->
      .partitionBy(file_key).csv(path))
 
 
+def export_own_columns(df: DataFrame, path: str, file_key: str, ts: str, columns: Sequence[str],
+                       digits: int, required: str) -> None:
+    """One header CSV per ``file_key`` value with only the ``columns`` that it has values of.
+
+    Keys without any ``required`` value get no file.  Lines follow ``ts``, which is written as the
+    first column ``date``; numbers have ``digits`` decimals, and a null is an empty field.
+    """
+    has = df.groupBy(file_key).agg(*[F.count(c).alias(f"_{c}") for c in columns]).where(f"_{required} > 0")
+    names = F.concat_ws(",", F.lit("date"), *[F.when(F.col(f"_{c}") > 0, F.lit(c)) for c in columns])
+    # concat_ws leaves nulls out, so a column that the file lacks takes no field.
+    cells = F.transform(F.array(*columns), lambda x: F.coalesce(fixed_decimals(x, digits), F.lit("")))
+    fields = [F.when(F.col(f"_{c}") > 0, F.col("_cells")[k]) for k, c in enumerate(columns)]
+    lines = df.join(has, file_key).withColumn("_cells", cells).select(file_key, ts, F.concat_ws(
+        ",", F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), *fields).alias("line"))
+    headers = has.select(file_key, F.lit(None).cast("timestamp_ntz").alias(ts), names.alias("line"))
+    (lines.unionByName(headers).repartition(file_key).sortWithinPartitions(file_key, ts)
+     .select(file_key, "line").write.partitionBy(file_key).text(path))
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[str], partition_by: Sequence[str],
                  newest: bool = True) -> None:
