@@ -10,10 +10,10 @@ corpus: each task packs its own rows from a bounded pool, and nothing is shuffle
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from gridflux.llm.common import arrow_schema, record_batch, tokenizer_file
 from gridflux.sources.tables import read_table
 
-#: Distinct words a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words a Python worker learns before it forgets those it has not met since the last time.
+REMEMBERED = 200_000
 #: What the tokenizer's own split pattern separates inside a word without white space.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Texts with these are encoded whole: separators that only one side takes for white space,
 #: a letter whose lower case depends on its neighbours, and special-token brackets.
-ENCODED_WHOLE = re.compile("[\x1c-\x1fΣİ]|<\\|")
+ENCODED_WHOLE = ["\x1c", "\x1d", "\x1e", "\x1f", "Σ", "İ", "<|"]
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, loss_tokens long")
 
@@ -46,6 +46,21 @@ class Limits:
     loss_tokens: int = 4096
 
 
+class Words(dict):
+    """The ids of each word met so far, in two halves of which the older one is forgotten."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        ids = self[word] = self.older.get(word) or self.encode(word)
+        return ids
+
+
 class WordEncoder:
     """Ids of whole texts, each distinct white-space-separated word being encoded once."""
 
@@ -57,31 +72,25 @@ class WordEncoder:
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
         self.parts = regex.compile(WORD_PARTS)
-        self.known: dict[str, bytes] = {}
+        self.known = Words(self.word)
         # The byte-level alphabet: printable bytes stand for themselves, others follow from 256.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.alphabet = {b: chr(256 + i) for i, b in enumerate(others)}
 
     def word(self, word: str) -> bytes:
-        ids = [token.id for part in self.parts.findall(word) for token in self.model.tokenize(
-            part.encode().decode("latin-1").translate(self.alphabet))]
-        return np.array(ids, "<u4").tobytes()
+        tokenize = self.model.tokenize
+        if word.isascii() and word.isalpha():  # one part, and its bytes stand for themselves
+            return array("I", [token.id for token in tokenize(word)]).tobytes()
+        return array("I", [token.id for part in self.parts.findall(word) for token in tokenize(
+            part.encode().decode("latin-1").translate(self.alphabet))]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids, without added special tokens."""
-        if ENCODED_WHOLE.search(text):
+        if any(mark in text for mark in ENCODED_WHOLE):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = unicodedata.normalize("NFC", text).lower().split()
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in set(words).difference(known):
-                known[w] = self.word(w)
-            return b"".join([known[w] for w in words])
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
