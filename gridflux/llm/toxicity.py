@@ -30,7 +30,7 @@ HIDDEN, EMBEDDED, BUCKETS = 8, 4, 4096
 #: Bytes at the start of a word that form its character inputs.
 BEGINNINGS = (3, 4, 5, 6, 7)
 #: Distinct words a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 130_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -297,7 +297,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 6000,
     there are so many, each cut to ``chars``."""
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     chosen = [known.where(F.col("toxic") == y).orderBy("h").limit(rows // 2) for y in (0, 1)]
-    found = docs.where("text IS NOT NULL").join(
+    found = docs.select("doc_id", "text").where("text IS NOT NULL").join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # at most ``rows`` small rows
     return [(r.text, r.toxic) for r in found.select(
         F.substring("text", 1, chars).alias("text"), "toxic", "h").orderBy("h", "text").collect()]
