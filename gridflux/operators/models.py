@@ -148,18 +148,25 @@ def fit_residual_forest(train: DataFrame, label: str, trees: int = 150, depth: i
                         min_leaf: int = 10, seed: int = 42) -> PipelineModel:
     """Pooled random forest of a (per-series scaled) residual on calendar features.
 
-    Every tree level is one pass over the training rows, so the rows are
-    spread over at least as many partitions as the session has cores.  Each
-    row keeps the id of its node between passes (checkpointed every ten
+    Rows with the same features, i.e. the same calendar hour of other series and years, are
+    one example with their mean and number, so the fit grows with the calendar and not with
+    the series.  ``min_leaf`` counts the rows behind the examples.
+
+    Every tree level is one pass over the examples, which are spread over as
+    many partitions as the session has cores.  Each keeps the id of its node between passes (checkpointed every ten
     passes to the session's checkpoint folder) instead of every pass shipping
     all deep trees to the executors to route the rows again.
     """
+    rows = train.count()
+    train = train.groupBy(*FOREST_FEATURES).agg(F.round(F.avg(label), 6).alias(label),
+                                                F.count(F.lit(1)).cast("double").alias("_rows"))
+    # The trees' samples depend on where each example lies, so that is fixed by its features.
     cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
+    train = train.repartition(cores, *FOREST_FEATURES).sortWithinPartitions(*FOREST_FEATURES).checkpoint()
     assembler = VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees,
-                                   maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed,
+                                   maxDepth=depth, weightCol="_rows", seed=seed,
+                                   minWeightFractionPerNode=min(0.49, min_leaf / rows),
                                    featureSubsetStrategy="all", predictionCol="_correction",
                                    cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, forest]).fit(train)
