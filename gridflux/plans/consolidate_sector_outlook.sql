@@ -3,8 +3,7 @@ WITH vt AS (SELECT valid_day, published, forecast_model, region, sector, coalesc
                                                   ORDER BY written_at DESC, row_id DESC) = 1),
 r AS (SELECT valid_day, sector, region, value_bcf FROM vt WHERE forecast_model = 'hybrid'
      AND sector IN ('residential', 'commercial', 'industrial') AND region <> 'l48'
-     AND published = (SELECT max(published) FROM vt WHERE forecast_model = 'hybrid'
-                      AND sector IN ('residential', 'commercial', 'industrial') AND region <> 'l48'))
+     AND published = (SELECT max(published) FROM vt WHERE forecast_model = 'hybrid'))
 SELECT valid_day, sector, region, value_bcf FROM r
 UNION ALL SELECT valid_day, sector, NULL, sum(value_bcf) FROM r GROUP BY ALL
 UNION ALL SELECT valid_day, NULL, NULL, sum(value_bcf) FROM r GROUP BY ALL

@@ -92,10 +92,9 @@ def latest_vintage_per_day(spark: SparkSession, base: str) -> DataFrame:
 def consolidate(table: DataFrame, model: str = "hybrid") -> DataFrame:
     """Regional sector values of the model's newest publication with per-sector
     and all-sector Lower-48 daily totals (region, and sector, null)."""
-    rows = table.filter((F.col("forecast_model") == model)
-                        & F.col("sector").isin(*OUTLOOK_SECTORS)
-                        & (F.col("region") != LOWER_48))
-    newest = rows.agg(F.max("published").alias("published"))
+    made = table.filter(F.col("forecast_model") == model)
+    newest = made.agg(F.max("published").alias("published"))
+    rows = made.filter(F.col("sector").isin(*OUTLOOK_SECTORS) & (F.col("region") != LOWER_48))
     rows = rows.join(newest, "published").select("valid_day", "sector", "region",
                                                  "value_bcf")
     sectors = rows.groupBy("valid_day", "sector").agg(F.sum("value_bcf").alias("value_bcf"))
