@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflux.plans import grid
+from gridflux.plans import gas, grid
 from gridflux.session import work_path
 from gridflux.sources import feeds, sinks
 from gridflux.sources.tables import read_table
@@ -56,3 +56,27 @@ def power_burn_revision_history(spark: SparkSession, base: str, path: str | None
     return revision_history(spark, read_table(spark, base, "fuel_records"),
                             path or work_path(spark, "power_burn_revisions"),
                             [date(2025, 6, day) for day in range(24, 31)])
+
+
+def reconcile(fuel_mix: DataFrame, volumes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Burn estimated from gas plants' output next to the gas reported for power, by region and month.
+
+    ``mmcf_per_mwh`` is the factor that would make both agree.  Days are reduced first, so each
+    (region, month) gathers at most 31 rows.
+    """
+    reported = volumes.where("process = 'VEU'").join(
+        areas.where("region IS NOT NULL").select("duoarea", "region"), "duoarea").groupBy("region", "month").agg(
+        F.sum("mmcf").alias("reported_mmcf"))
+    daily = fuel_mix.where("fuel_type = 'NG' AND mw IS NOT NULL").groupBy("region", F.to_date("ts").alias("day")) \
+        .agg(F.sum("mw").alias("_mwh"))
+    output = daily.groupBy("region", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_days"), F.sum("_mwh").alias("ng_mwh"))
+    return reported.join(output, ["region", "month"], "full").select(
+        "region", "month", F.coalesce("_days", F.lit(0)).alias("days"), "reported_mmcf", "ng_mwh",
+        (F.col("ng_mwh") * MMCF_PER_MWH).alias("estimated_mmcf"),
+        F.when(F.col("ng_mwh") > 0, F.col("reported_mmcf") / F.col("ng_mwh")).alias("mmcf_per_mwh"))
+
+
+def power_burn_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the estimated gas burn of power plants with the volumes reported for them."""
+    return reconcile(grid.fuel_mix(spark, base), gas.gas_volumes(spark, base), read_table(spark, base, "area_states"))
