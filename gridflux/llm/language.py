@@ -10,10 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import bounded_sample, map_texts, texts
+from gridflux.llm.common import map_texts, texts
 from gridflux.sources.tables import read_table
 
 #: Everything in ASCII that is not a letter separates words.
@@ -67,7 +67,7 @@ def build_filter(samples: list[tuple[str, str]], least: float = 2e-5,
 
     An n-gram belongs to a language if at least two of its texts have it and it makes up at
     least ``least`` of the language's n-grams, which keeps foreign and garbled passages out.
-    Languages come in order of their sample size, so the commonest wins a tie.
+    Languages come in order of their sample size, so one with more samples wins a tie.
     """
     per: dict[str, list[np.ndarray]] = {}
     for lang, text in samples:
@@ -92,11 +92,13 @@ def build_filter(samples: list[tuple[str, str]], least: float = 2e-5,
     return made
 
 
-def training_sample(docs: DataFrame, rows: int = 6000, chars: int = 4000) -> list[tuple[str, str]]:
-    """At most ``rows`` labelled texts, chosen by a hash of their ids, cut to ``chars``."""
-    sample = bounded_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), rows)
-    return [(r.lang, r.text) for r in sample.select(
-        "lang", F.substring("text", 1, chars).alias("text")).collect()]
+def training_sample(docs: DataFrame, rows: int = 1500) -> list[tuple[str, str]]:
+    """At most ``rows`` whole labelled texts of each language, chosen by a hash of their ids."""
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows)
+    return sorted((r.lang, r.text) for r in known.select("doc_id", "lang", "text").join(
+        chosen, ["doc_id", "lang"], "left_semi").collect())
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter | None) -> DataFrame:
