@@ -10,6 +10,7 @@ that mark their article themselves.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from math import exp, log1p
@@ -22,6 +23,8 @@ from gridflux.sources.tables import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
+#: A comment or declaration, which takes the rest of the page if nothing ends it.
+DECLARED = re.compile(r"<[!?]")
 #: Elements whose content is never text of the page.
 RAW = frozenset("script style noscript template textarea title svg math iframe object select".split())
 #: Elements that do not interrupt a block of text.
@@ -62,11 +65,18 @@ class Node:
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """The page's block elements in document order, and its blocks as (node, text)."""
+    """The page's block elements in document order, and its blocks as (node, text).
+
+    Time grows with the length of the page, also where tags are never ended or closed.
+    """
     nodes, blocks = [Node(-1, "", [])], []
     stack: list[tuple[str, int]] = [("", 0)]
     pending: list[str] = []
-    at, end, links = 0, len(html), 0
+    opened: Counter[str] = Counter()
+    at, links = 0, 0
+    last = html.rfind(">") + 1  # no tag ends behind it
+    rest = DECLARED.search(html, last)
+    end = rest.start() if rest else len(html)
 
     def flush() -> None:
         if pending:
@@ -82,10 +92,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if any(tag not in INLINE for tag, _ in stack[depth:]):
             flush()
         links -= sum(tag == "a" for tag, _ in stack[depth:])
+        opened.subtract(tag for tag, _ in stack[depth:])
         del stack[depth:]
 
     while at < end:
-        m = TOKEN.search(html, at)
+        m = TOKEN.search(html, at) if at < last else None
         piece = html[at:m.start() if m else end]
         if piece:
             pending.append(piece)
@@ -98,9 +109,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag:
             continue
         if m[1] or m[4]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             elif tag not in INLINE:
                 flush()
             continue
@@ -115,10 +125,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 pending.append(" ")
             elif tag not in VOID:
                 stack.append((tag, stack[-1][1]))
+                opened[tag] += 1
                 links += tag == "a"
             continue
         same, within = IMPLIED.get(tag, ({"p"}, set()))
-        for k in range(len(stack) - 1, 0, -1):
+        for k in range(len(stack) - 1, 0, -1) if any(map(opened.__getitem__, same)) else ():
             if stack[k][0] in same:
                 close(k)
                 break
@@ -146,6 +157,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif tag in ("li", "ul", "ol", "td"):
             features.append("list")
         stack.append((tag, len(nodes)))
+        opened[tag] += 1
         nodes.append(Node(parent, tag, features))
     flush()
     for node in nodes:
@@ -242,5 +254,5 @@ def extract_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
 def page_texts(spark: SparkSession, base: str, sample: int = 200) -> DataFrame:
     """Extract the main text of all ``pages``, with weights fitted to at most ``sample`` of them."""
     pages = read_table(spark, base, "pages")
-    some = bounded_sample(pages.where("length(html) BETWEEN 1 AND 50000"), sample, "page_id")
+    some = bounded_sample(pages.where("length(html) > 0"), sample, "page_id")
     return extract_text(pages, train_weights([r.html for r in some.select("html").collect()]))
