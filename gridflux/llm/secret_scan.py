@@ -3,13 +3,16 @@
 The field tags white-space-separated tokens as begin, inside or outside of a secret.  Its
 scores come from a token's shape, from cue words beside it and from the kind of file; it is
 trained on a bounded sample in which the fixed patterns' matches are the labels, and decoded
-by Viterbi.  So it also finds values that look and stand like secrets but fit no pattern.
+by Viterbi.  Some training windows show their secret in another format and without cue words,
+so the field also finds values that look and stand like secrets but fit no pattern.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -17,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import bounded_sample, map_texts, texts
+from gridflux.llm.common import map_texts, stored, texts
 from gridflux.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -27,7 +30,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "tagged")
 CUE = re.compile(r"pass|pwd|secret|token|key|auth|credential|private", re.IGNORECASE)
 VALUE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
-CODE = re.compile(r"[{};]\n|^\s*(?:import|def|export|set)\b", re.MULTILINE)
+SWITCH = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
+CODE = re.compile(r"[{};]\n|^[ \t]*(?:import|def|export|set)\b", re.MULTILINE)
+#: Characters of keys and passwords that the disguised secrets are made of.
+FORMATS = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits,
+           string.ascii_uppercase + string.digits, "0123456789abcdef"]
 OUTSIDE, BEGIN, INSIDE = range(3)
 NEVER = -1e9
 SHAPES, CUES, FILES = 128, 4, 2
@@ -49,20 +56,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def token_class(token: str) -> int:
-    """Shape and cue of a token as one number; shape 0 cannot be a secret."""
+    """Shape and cue of a token as one number; shape 0, a value without digits, cannot be a secret."""
     cue = 2 * (token[-1] in ":=") + bool(CUE.search(token))
     value = max(VALUE.findall(token), key=len, default="")
-    if not value or value.isalpha():
+    if not any(map(str.isdigit, value)):
         return cue
-    traits = (any(map(str.isdigit, value)), value != value.upper(), value != value.lower(),
-              "." in value or "@" in token, not value.strip("0123456789abcdefABCDEF"))
+    traits = (len(SWITCH.findall(value)) >= 3, value != value.upper(), value != value.lower(),
+              "." in value[:-1], not value.strip("0123456789abcdefABCDEF"))
     shape = 32 * (1 + (len(value) >= 16) + (len(value) >= 32)) + sum(
         t << k for k, t in enumerate(traits))
     return shape * CUES + cue
 
 
 def file_class(text: str) -> int:
-    return int(bool(CODE.search(text, 0, 4096)))
+    """1 for a text with lines of code."""
+    return int(bool(CODE.search(text)))
 
 
 @dataclass
@@ -110,17 +118,33 @@ def sums(ids: np.ndarray, size: int, part: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(ids.ravel(), part[..., k].ravel(), size) for k in range(3)], axis=1)
 
 
+def disguised(classes: list[int], tags: list[int], r: random.Random) -> list[int]:
+    """The same window with each secret in another format.
+
+    Half of the time no cue words stand beside it; otherwise one may be written to it, as in key=value.
+    """
+    hidden = r.random() < 0.5
+    made = []
+    for c, tag in zip(classes, tags):
+        if tag != OUTSIDE:
+            value = "".join(r.choices(r.choice(FORMATS), k=r.randint(12, 48)))
+            c = token_class(value) // CUES * CUES + r.choice((c % CUES, 1))
+        made.append(c - c % CUES if hidden else c)
+    return made
+
+
 def train_field(sample: list[str], width: int = 12, passes: int = 100) -> SecretField | None:
     """Fit the field by gradient ascent on the likelihood of windows of tokens.
 
     A token that holds the value of a pattern match is labelled begin, or inside after
-    another one.  Windows lie around each match and at the start of every text.
+    another one.  Windows lie around matches and around other tokens shaped like secrets.
+    Each window with a secret is followed by a disguised one.
     """
-    rows, labels, files = [], [], []
+    rows, labels, files, r = [], [], [], random.Random(3)
     for text in sample:
         spans, tokens = pattern_spans(text), list(re.finditer(r"\S+", text))
         ends = {end for _, _, end in spans}
-        tags = []
+        tags, file = [], file_class(text)
         for m in tokens:
             hit = any(m.start() < end <= m.end() for end in ends) if ends else False
             tags.append((INSIDE if tags and tags[-1] else BEGIN) if hit else OUTSIDE)
@@ -128,9 +152,11 @@ def train_field(sample: list[str], width: int = 12, passes: int = 100) -> Secret
         for k in sorted(shaped, key=lambda k: tags[k] == OUTSIDE)[:6]:
             k = max(0, k - width // 2)
             some = [token_class(m[0]) for m in tokens[k:k + width]]
-            rows.append(some + [0] * (width - len(some)))
-            labels.append(tags[k:k + width] + [0] * (width - len(some)))
-            files.append(file_class(text))
+            own = tags[k:k + width]
+            for shown in [some, disguised(some, own, r)] if any(own) else [some]:
+                rows.append(shown + [0] * (width - len(some)))
+                labels.append(own + [0] * (width - len(some)))
+                files.append(file)
     y = np.array(labels, np.int64).reshape(-1, width)
     if not y.any():
         return None
@@ -229,13 +255,18 @@ def scan_secrets(docs: DataFrame, field: SecretField | None) -> DataFrame:
                                         "base_sha256 string, spans string")
 
 
-def training_texts(docs: DataFrame, rows: int = 600, chars: int = 20_000) -> list[str]:
-    """At most ``rows`` texts with a likely match and as many others, cut to ``chars``."""
-    likely = F.coalesce(F.col("text").rlike(
-        r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|secret|token|api_?key)\W{1,4}\w{8}"), F.lit(False))
-    return [r.text for part in (docs.where(likely), docs.where(~likely & F.col("text").isNotNull()))
-            for r in bounded_sample(part, rows).select(
-                F.substring("text", 1, chars).alias("text")).collect()]
+def training_texts(docs: DataFrame, rows: int = 600) -> list[str]:
+    """At most ``rows`` whole texts with a likely match and as many others.
+
+    Texts are searched once; what is likely is kept for the choice by a hash of the ids.
+    """
+    likely = F.col("text").rlike(
+        r"AKIA[A-Z0-9]{12}|[0-9a-f]{32}|(?i:password|secret|token|api_?key)\W{1,4}\w{8}")
+    marked = stored(docs.where("text IS NOT NULL").select(
+        "doc_id", F.xxhash64("doc_id").alias("h"), likely.alias("likely")), "likely-secrets")
+    chosen = [marked.where(F.col("likely") == y).orderBy("h").limit(rows).select("doc_id") for y in (True, False)]
+    return sorted(r.text for r in docs.where("text IS NOT NULL").select("doc_id", "text").join(
+        F.broadcast(chosen[0].union(chosen[1])), "doc_id", "left_semi").collect())  # at most 2 x rows ids
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
+import string
+import time
 import zlib
 from pathlib import Path
 
@@ -165,6 +168,26 @@ def test_language_is_learned_and_letterless_texts_are_undetermined(odd, nothing,
     assert language.identify_languages(nothing, None).count() == 0
 
 
+def test_rare_languages_are_sampled_whole(spark):
+    rows = [(k, f"text {k}", "xx") for k in range(50)] + [(99, "late " * 2000 + "end", "yy"), (100, None, "yy"), (101, "t", None)]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 10)
+    assert [x for x, _ in sample] == ["xx"] * 10 + ["yy"] and sample[-1][1].endswith("end")
+
+
+def test_languages_are_counted_like_exact_sets():
+    r = random.Random(3)
+    samples = [(x, prose(random.Random(f"{x}{k}"), 60).translate(str.maketrans("aeiou", vowels)))
+               for x, vowels in (("xx", "aeiou"), ("yy", "oaeiu"), ("zz", "uoaei")) for k in range(9)]
+    model = language.build_filter(samples, least=0)
+    sets = {x: {g for g in np.unique(np.concatenate([language.ngrams(t) for y, t in samples if y == x])).tolist()
+                if sum(g in language.ngrams(t) for y, t in samples if y == x) > 1} for x in ("xx", "yy", "zz")}
+    for _, text in r.sample(samples, 9):
+        grams = language.ngrams(text).tolist()
+        share = {x: sum(g in known for g in grams) / len(grams) for x, known in sets.items()}
+        lang, score = model.predict(text)
+        assert share[lang] == max(share.values()) and score == pytest.approx(share[lang], abs=0.01)
+
+
 def test_toxicity_generalises_to_held_out_texts(odd, nothing, spark):
     r = random.Random(5)
 
@@ -193,6 +216,27 @@ def test_page_keeps_its_article_and_drops_furniture():
     assert [main_text.main_text(h, weights) for h in ("", "<", "<nav>x</nav>", "<script>")] == [""] * 4
 
 
+def test_pages_of_unended_and_unclosed_tags_take_linear_time():
+    for piece in ("<a ", "<b></i>", "<div></span>", "<!", "<div><li></li>"):
+        started = time.monotonic()
+        main_text.parse(piece * 30_000)
+        assert time.monotonic() - started < 10
+    assert main_text.parse("<p>one</p> 1 <2 and <b")[1][-1][1] == "1 <2 and <b"
+
+
+def test_marginals_equal_a_sum_over_all_labellings():
+    nodes, _ = main_text.parse("<div><nav>a</nav><p>b, c. d.</p><ul><li>e</ul></div>")
+    weights = main_text.PRIOR
+    total, _ = main_text.beliefs(nodes, weights)
+    own = [sum(weights[f] for f in n.features) for n in nodes]
+    mass = np.zeros((len(nodes), 2))
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        score = sum(o * y for o, y in zip(own, labels)) + weights["agree"] * sum(
+            labels[k] == labels[n.parent] for k, n in enumerate(nodes) if k)
+        mass[range(len(nodes)), labels] += np.exp(score)
+    assert total == pytest.approx(list(np.log(mass[:, 1] / mass[:, 0])))
+
+
 def test_odd_pages_get_a_row_each(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "<article><p>x &lt; y</article>", 6)],
                                   "page_id long, url string, html string, n_chars int")
@@ -216,6 +260,44 @@ def test_secret_patterns_and_tagged_spans(odd, nothing):
     assert secret_scan.scan_secrets(nothing, None).count() == 0
 
 
+def test_field_finds_secrets_that_no_pattern_fits():
+    # All keys and host names are made up for the test.
+    r = random.Random(9)
+    made = lambda letters, n: "".join(r.choices(letters, k=n))
+    hexes = "0123456789abcdef"
+    plain = lambda: f"{prose(r, 30)} call 555-{made('0123456789', 4)} or {word(r)}{r.randrange(99)}@mail{r.randrange(9)}.example.com {prose(r, 9)}."
+    sample = [f'{prose(r, 20)} token = "{made(hexes, 40)}" {prose(r, 20)}' for _ in range(100)] + [plain() for _ in range(100)]
+    tagger = secret_scan.Tagger(secret_scan.train_field(sample))
+    forms = ["Authorization: Bearer {}", "pwd={}", "https://admin:{}@db.example.com/x", "-u root -p {}"]
+    found = 0
+    for k in range(200):
+        key = made(string.ascii_letters + string.digits, 24)
+        text = f"{prose(r, 12)} {forms[k % 4].format(key)} {prose(r, 12)}"
+        assert not secret_scan.pattern_spans(text)
+        found += any(key in text[start:end] for start, _, end in tagger.spans(text, []))
+    assert found >= 180
+    assert sum(len(tagger.spans(plain(), [])) for _ in range(200)) <= 2
+
+
+def test_code_far_into_a_text_marks_its_file():
+    assert secret_scan.file_class("words " * 5000 + "\nimport os\n") == 1
+    assert secret_scan.file_class("words " * 5000) == 0
+
+
+def paths_of(length: int):
+    return itertools.product(range(3), repeat=length)
+
+
+def test_the_decoded_path_is_the_best_of_all():
+    r = np.random.default_rng(4)
+    field = secret_scan.train_field(['a token = "0123456789abcdef0123456789abcdef" b'] * 3)
+    for _ in range(30):
+        scores = r.normal(size=(5, 3)) * 3
+        total = lambda path: sum(scores[k, y] for k, y in enumerate(path)) + sum(
+            field.steps[a, b] for a, b in zip((0, *path), (*path, 0)))
+        assert total(field.decode(scores)) == pytest.approx(max(map(total, paths_of(5))))
+
+
 def test_benchmark_items_are_found_exact_and_paraphrased(spark, odd, nothing):
     r = random.Random(6)
     items = [(k, prose(r, 30) + ". " + prose(r, 4) + ".") for k in range(12)] + [(50, None), (51, "the")]
