@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflux.llm.common import map_texts, texts
+from gridflux.llm.common import map_texts, stored, texts
 from gridflux.sources.tables import read_table
 
 #: Everything in ASCII that is not a letter separates words.
@@ -93,10 +93,14 @@ def build_filter(samples: list[tuple[str, str]], least: float = 2e-5,
 
 
 def training_sample(docs: DataFrame, rows: int = 1500) -> list[tuple[str, str]]:
-    """At most ``rows`` whole labelled texts of each language, chosen by a hash of their ids."""
+    """At most ``rows`` whole labelled texts of each language, chosen by a hash of their ids.
+
+    The choice is written first, so its size is known and small ones are broadcast.
+    """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows)
+    chosen = stored(known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first))
+                    .where(F.col("_n") <= rows), "language-sample")
     return sorted((r.lang, r.text) for r in known.select("doc_id", "lang", "text").join(
         chosen, ["doc_id", "lang"], "left_semi").collect())
 
