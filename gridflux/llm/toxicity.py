@@ -291,16 +291,14 @@ class Scorer:
         return np.maximum.reduceat(made, np.cumsum([0, *first[:-1]]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 6000,
-                    chars: int = 10_000) -> list[tuple[str, int]]:
-    """At most ``rows`` labelled texts, chosen by a hash of their ids, half of them toxic if
-    there are so many, each cut to ``chars``."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 6000) -> list[tuple[str, int]]:
+    """At most ``rows`` whole labelled texts, chosen by a hash of their ids, half of them toxic
+    if there are so many."""
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     chosen = [known.where(F.col("toxic") == y).orderBy("h").limit(rows // 2) for y in (0, 1)]
     found = docs.select("doc_id", "text").where("text IS NOT NULL").join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # at most ``rows`` small rows
-    return [(r.text, r.toxic) for r in found.select(
-        F.substring("text", 1, chars).alias("text"), "toxic", "h").orderBy("h", "text").collect()]
+    return [(r.text, r.toxic) for r in found.select("text", "toxic", "h").orderBy("h", "text").collect()]
 
 
 def batch_scorer(spark: SparkSession, net: ToxicityNetwork | None) -> Callable[[list[str]], np.ndarray]:

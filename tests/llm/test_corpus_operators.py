@@ -206,6 +206,13 @@ def test_toxicity_generalises_to_held_out_texts(odd, nothing, spark):
     assert toxicity.train_network([("a", 0)]) is None and toxicity.score_toxicity(nothing, net).count() == 0
 
 
+def test_labelled_texts_are_learned_to_their_end(spark):
+    docs = spark.createDataFrame([(1, "so " * 9000 + "end", 5), (2, None, 5), (3, "b", 5)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0), (3, None)], "doc_id long, toxic int")
+    got = dict((y, t) for t, y in toxicity.labelled_sample(docs, labels))
+    assert got[0] == "b" and got[1].endswith(" end") and len(got) == 2
+
+
 def test_page_keeps_its_article_and_drops_furniture():
     weights = main_text.train_weights(["<body><nav><a href=x>Home</a></nav><article><h1>T</h1><p>Some words, here. "
                                        "More.</p></article><footer>(c)</footer></body>"] * 20)
