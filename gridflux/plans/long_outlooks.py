@@ -24,6 +24,9 @@ LEAST_HOURS = 144
 RIDGE = 10.0
 #: Days over which the distance of the last week from the weather model fades.
 FADING_DAYS = 30.0
+#: Depth of the residual trees: enough for season, hour and weekday, but not for single past weeks,
+#: which say nothing about years ahead.
+TREE_DEPTH = 9
 
 
 def midnight(day: str | Column, days: int = 0) -> Column:
@@ -206,7 +209,7 @@ def sector_forecasts(spark: SparkSession, base: str, as_of: str, last_day: str,
     hours = outlooks.residential_rows(hourly, temps).checkpoint()
     ahead = continued_temperature(spark, base, as_of, last_day).where(F.col("ts") >= midnight(as_of, 1)).withColumn(
         "hdd", heating_degrees("mean_t", outlooks.HDD_BASE))
-    residential = outlooks.residential_forecast(hours, ahead, trees)
+    residential = outlooks.residential_forecast(hours, ahead, trees, TREE_DEPTH)
     others = hourly.where("sector != 'residential'")
     end = midnight(last_day, 1)
     steps = others.groupBy("region", "sector").agg(F.max("ts").alias("ts")).agg(
