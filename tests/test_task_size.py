@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gridflux.operators import reshape
+from gridflux.operators import align, reshape
 from gridflux.operators.common import dealt
 from gridflux.sources import feeds
 
@@ -36,3 +36,9 @@ def test_fold_and_pivot(spark):
     wide = reshape.pivot_metrics(hours(spark), ["respondent", "ts"], "fuel", "mw", {"NG": "ng"}, by=["respondent"],
                                  least=20)
     assert (parts(folded), parts(wide), wide.count(), wide.agg(F.sum("ng")).first()[0]) == (PARTS, 20, 600, 179700)
+
+
+def test_as_of(spark):
+    points = hours(spark).select("respondent", "ts", F.col("mw").alias("cap"))
+    facts = hours(spark).select("respondent", "ts", "mw")
+    assert parts(align.attach_asof(facts, points, ["respondent"], "cap")) == PARTS
