@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridflux.operators import align, reshape
+from gridflux.operators import align, forecast, reshape
 from gridflux.operators.common import dealt
-from gridflux.sources import feeds
+from gridflux.plans import ratios
+from gridflux.sources import feeds, sinks
 
 PARTS = 8  # of the session's shuffles
 
@@ -38,7 +40,25 @@ def test_fold_and_pivot(spark):
     assert (parts(folded), parts(wide), wide.count(), wide.agg(F.sum("ng")).first()[0]) == (PARTS, 20, 600, 179700)
 
 
-def test_as_of(spark):
+def test_as_of_and_tail(spark):
     points = hours(spark).select("respondent", "ts", F.col("mw").alias("cap"))
     facts = hours(spark).select("respondent", "ts", "mw")
     assert parts(align.attach_asof(facts, points, ["respondent"], "cap")) == PARTS
+    assert parts(forecast.tail_stats(facts, ["respondent"], "mw")) == PARTS
+
+
+def test_training_rows(spark):
+    values = hours(spark).select("respondent", "ts", F.col("mw").alias("ratio"))
+    table = hours(spark).select("respondent", "ts", F.col("mw").alias("load_mw"))
+    assert parts(ratios.training_rows(values, table, ["load_mw"])) == PARTS
+
+
+@pytest.mark.parametrize("export", ["all", "own"])
+def test_exported_files_are_written_by_many_tasks(spark, tmp_path, export):
+    df = hours(spark).select("respondent", "ts", "mw")
+    if export == "all":
+        sinks.export_csv(df, str(tmp_path / "out"), "respondent", ["ts"])
+    else:
+        sinks.export_own_columns(df, str(tmp_path / "out"), "respondent", "ts", ["mw"], 1, "mw")
+    files = [p.name.split("-")[1] for p in (tmp_path / "out").glob("*/part-*")]
+    assert len(files) == 20 and len(set(files)) > 1
