@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from gridflux.operators import window_model
-from gridflux.plans import grid, ratios
+from gridflux.plans import features, grid, ratios
 
 T0 = datetime(2025, 1, 1)
 SCHEMA = "respondent string, ts timestamp_ntz, target double, known boolean, c double"
@@ -69,6 +69,16 @@ def test_training_rows_fill_gaps_by_time_and_covariates_by_the_last_value(spark)
     assert [r.load_mw for r in rows] == [5.0] * 5  # the value at hour 0 lies before the series
 
 
+def test_weather_after_the_last_hour_is_left_out_unless_it_fills_a_gap(spark):
+    rows = [("ALDER", datetime(2025, 7, 1), 50.0), ("ALDER", datetime(2025, 7, 3), 60.0),
+            ("BRISK", datetime(2025, 7, 1), None), ("BRISK", datetime(2025, 7, 3), 70.0),
+            ("BRISK", datetime(2025, 7, 4), 80.0)]
+    temperature = spark.createDataFrame(rows, "region string, ts timestamp_ntz, temperature_2m double")
+    kept = features.weather_until(temperature, "2025-07-02 00:00:00")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2], rows[3]]
+    assert features.weather_until(temperature, None).count() == len(rows)
+
+
 @pytest.fixture
 def feed(spark, tmp_path) -> str:
     """Two fuels of one respondent for three hours, with their capacities and rules."""
