@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from gridflux.operators import window_model
+from gridflux.operators import common, window_model
 from gridflux.plans import features, grid, ratios
 
 T0 = datetime(2025, 1, 1)
@@ -106,3 +106,14 @@ def test_only_fuels_of_the_named_ratios_get_a_capacity(spark, feed):
     assert sorted(made) == [(0, 0.3), (1, 0.4), (2, 0.5)]
     assert sorted(made) == sorted((r.ts.hour, r.ratio) for r in grid.rated(spark, feed).where(
         "ratio_name = 'OTH_RATIO'").collect())
+
+
+def test_more_fuel_rows_are_given_capacity_in_more_parts(spark, feed, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PART", 1)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        assert grid.fuel_mix(spark, feed).rdd.getNumPartitions() == 6  # as many as there are records
+        assert grid.capacity_asof(spark, feed).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
