@@ -40,6 +40,14 @@ def test_fold_and_pivot(spark):
     assert (parts(folded), parts(wide), wide.count(), wide.agg(F.sum("ng")).first()[0]) == (PARTS, 20, 600, 179700)
 
 
+def test_numbered_series_never_share_a_part(spark):
+    rows = hours(spark).withColumn("part", F.substring("respondent", 2, 2).cast("int"))
+    wide = reshape.pivot_metrics(rows, ["part", "respondent", "ts"], "fuel", "mw", {"NG": "ng"}, by=["part"], least=20,
+                                 numbered=True)
+    held = wide.groupBy(F.spark_partition_id()).agg(F.count_distinct("respondent"), F.count("ng")).collect()
+    assert sorted(map(tuple, held)) == [(k, 1, 30) for k in range(20)]
+
+
 def test_as_of_and_tail(spark):
     points = hours(spark).select("respondent", "ts", F.col("mw").alias("cap"))
     facts = hours(spark).select("respondent", "ts", "mw")
